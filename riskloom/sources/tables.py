@@ -190,12 +190,13 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_transactions(load(spark, data_dir, "txns"))
 
 
-# Validation checks of raw transactions, in the order they are reported.
-TXN_CHECKS = [
-    ("amount", F.col("amount").isNotNull() & (F.col("amount") >= 0)),
-    ("label", F.col("is_fraud").isin(0, 1)),
-    ("time", F.col("timestamp") <= F.col("ingested_at")),
-]
+def txn_checks() -> list[tuple[str, Column]]:
+    """Validation checks of raw transactions, in the order they are reported."""
+    return [
+        ("amount", F.col("amount").isNotNull() & (F.col("amount") >= 0)),
+        ("label", F.col("is_fraud").isin(0, 1)),
+        ("time", F.col("timestamp") <= F.col("ingested_at")),
+    ]
 
 
 def validate_transactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -206,7 +207,7 @@ def validate_transactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     projection, so the split costs no extra pass when both are written.
     """
     reason = F.lit(None).cast("string")
-    for name, ok in reversed(TXN_CHECKS):
+    for name, ok in reversed(txn_checks()):
         reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)).otherwise(reason)
     tagged = raw.withColumn("_reason", reason)
     out_cols = [c for c in raw.columns if c != "geo"]
