@@ -65,5 +65,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{_base_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def job_root(spark: SparkSession, job: str) -> str:
+    """The stable folder of ``job`` under the output root (for versioned outputs)."""
+    return f"{_base_root(spark)}/{job}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -152,11 +152,10 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     for f in schema.fields:
         if isinstance(f.dataType, T.StructType):
             parts = [F.col(s.name) for s in f.dataType.fields]
-            cols.append(
-                F.when(F.coalesce(*[p.isNotNull() for p in parts]) & ~F.greatest(*[p.isNull() for p in parts]), F.struct(*parts))
-                .otherwise(F.struct(*parts))
-                .alias(f.name)
-            )
+            all_null = parts[0].isNull()
+            for p in parts[1:]:
+                all_null = all_null & p.isNull()
+            cols.append(F.when(all_null, F.lit(None)).otherwise(F.struct(*parts)).alias(f.name))
         elif isinstance(f.dataType, T.ArrayType):
             cols.append(F.split(F.col(f.name), r"\|").alias(f.name))
         else:
@@ -274,8 +273,8 @@ def parse_requests(requests: DataFrame, json_col: str = "payload") -> DataFrame:
     trimmed = F.trim(F.col(json_col))
     ts_text = p["timestamp"]
     cid = p["customer_id"]
-    event_time = F.to_timestamp(
-        F.when(ts_text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), ts_text), "yyyy-MM-dd'T'HH:mm:ss"
+    event_time = F.try_to_timestamp(
+        F.when(ts_text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), ts_text), F.lit("yyyy-MM-dd'T'HH:mm:ss")
     )
     reason = (
         F.when(~trimmed.startswith("{") | p.isNull(), "not_json_object")
