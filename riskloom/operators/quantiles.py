@@ -23,15 +23,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Above this many distinct values in a group, quantiles take the bucketed path.
+IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     qs: Sequence[float],
     groups: Sequence[str] = (),
     buckets: int = 256,
+    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT,
 ) -> DataFrame:
-    """One row per group and ``q``: columns ``*groups, q, value``; NULL value when a group has none."""
+    """One row per group and ``q``: columns ``*groups, q, value``; NULL value when a group has none.
+
+    A first small pass estimates the distinct values per group. When every
+    group is under ``in_memory_limit`` (with a 5% margin for the estimate)
+    Spark's ``percentile`` is used, whose per-group state is one count per
+    distinct value; otherwise the bucketed path bounds every task's memory.
+    """
     groups = list(groups)
+    v0 = df.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    est = (v0.groupBy(*groups) if groups else v0.groupBy()).agg(F.approx_count_distinct("v", 0.02).alias("d"))
+    largest = est.agg(F.max("d")).collect()[0][0] or 0  # one number
+    if largest * 1.05 <= in_memory_limit:
+        return _percentile_path(df, value, qs, groups)
+    return _bucketed_path(df, value, qs, groups, buckets)
+
+
+def _percentile_path(df: DataFrame, value: str, qs: Sequence[float], groups: list[str]) -> DataFrame:
+    spark = df.sparkSession
+    v = df.select(*groups, F.col(value).cast("double").alias("v"))
+    arr = (v.groupBy(*groups) if groups else v.groupBy()).agg(
+        F.percentile(F.col("v"), [float(q) for q in qs]).alias("vals")
+    )
+    grid = spark.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "qi int, q double")
+    out = arr.crossJoin(grid)  # the grid has one row per wanted quantile
+    return out.select(*groups, "qi", "q", F.element_at("vals", F.col("qi") + 1).alias("value"))
+
+
+def _bucketed_path(df: DataFrame, value: str, qs: Sequence[float], groups: list[str], buckets: int) -> DataFrame:
     v = df.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     counts = v.groupBy(*groups, "v").agg(F.count(F.lit(1)).alias("c"))
     splits = [i / buckets for i in range(1, buckets)]
