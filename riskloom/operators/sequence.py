@@ -27,14 +27,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
 MINUTE_US = 60_000_000
 
 
-def with_order(df: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """Add ``_t`` (microseconds since the epoch) used as the first order key."""
-    return df.withColumn("_t", F.unix_micros(F.col(ts)))
+def materialize(df: DataFrame) -> DataFrame:
+    """Keep the narrow input of a sequence operator (memory, spilling to disk) for its branches.
+
+    Sequence operators read their input in several branches (rows, probes,
+    per-bucket totals); without this each branch would scan and
+    de-duplicate the source again. A lost executor's blocks are recomputed
+    from the lineage, which is only the scan and de-duplication.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def with_order(df: DataFrame, ts: str = "timestamp", cache: bool = True) -> DataFrame:
+    """Add ``_t`` (microseconds since the epoch) used as the first order key, materialised once."""
+    out = df.withColumn("_t", F.unix_micros(F.col(ts)))
+    return materialize(out) if cache else out
 
 
 def previous_rows(
