@@ -245,27 +245,38 @@ def box_stats(trimmed: DataFrame) -> DataFrame:
     return out
 
 
+# Beyond this many bandwidths the Gaussian kernel underflows to exactly 0.0 in doubles.
+KERNEL_REACH = 38.7
+
+
 def ratio_density(ratios: DataFrame, grid_step: float = 0.25, grid_max: float = 50.0) -> DataFrame:
     """Gaussian kernel density per label on a fixed grid, Scott's bandwidth ``s * n^(-1/5)``.
 
-    Each ratio meets every grid point; the grid has a fixed number of points
-    and is broadcast, and the sums are combined per partition before the
-    shuffle, which carries at most (labels x grid) rows.
+    Each ratio is paired only with the grid points within ``KERNEL_REACH``
+    bandwidths of it (farther terms are exactly zero), so the work per row
+    shrinks as the bandwidth does; sums are combined per partition before
+    the shuffle, which carries at most (labels x grid) rows.
     """
     points = int(round(grid_max / grid_step)) + 1
     spark = ratios.sparkSession
-    grid = spark.createDataFrame([(i * grid_step,) for i in range(points)], "x double")
+    grid = spark.range(points).select((F.col("id") * grid_step).alias("x"))
     bw = ratios.groupBy("is_fraud").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("ratio").alias("s")
     ).withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    joined = ratios.join(F.broadcast(bw.select("is_fraud", "n", "h")), "is_fraud").crossJoin(F.broadcast(grid))
+    j = ratios.join(F.broadcast(bw.select("is_fraud", "n", "h")), "is_fraud").where(F.col("h") > 0)  # one row per label
+    reach = F.lit(KERNEL_REACH) * F.col("h")
+    first = F.greatest(F.ceil((F.col("ratio") - reach) / grid_step), F.lit(0))
+    last = F.least(F.floor((F.col("ratio") + reach) / grid_step), F.lit(points - 1))
+    near = j.where(first <= last).withColumn("_i", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
+    near = near.withColumn("x", F.col("_i") * grid_step)
     kernel = F.exp(-F.pow(F.col("x") - F.col("ratio"), 2) / (2 * F.pow(F.col("h"), 2)))
-    dens = joined.where(F.col("h") > 0).groupBy("is_fraud", "x").agg(
-        F.sum(kernel).alias("k"), F.first("n").alias("n"), F.first("h").alias("h")
-    )
+    dens = near.groupBy("is_fraud", "x").agg(F.sum(kernel).alias("k"), F.first("n").alias("n"), F.first("h").alias("h"))
     dens = dens.select("is_fraud", "x", (F.col("k") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
-    spine = bw.select("is_fraud").crossJoin(grid)
-    return spine.join(dens, ["is_fraud", "x"], "left")
+    spine = bw.select("is_fraud", "h").crossJoin(grid)  # labels x grid points
+    out = spine.join(dens, ["is_fraud", "x"], "left")
+    return out.select(
+        "is_fraud", "x", F.when(F.col("h") > 0, F.coalesce("density", F.lit(0.0))).alias("density")
+    )
 
 
 def customer_habits(df: DataFrame) -> DataFrame:
