@@ -17,3 +17,19 @@ Packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Send riskloom functions used inside tasks (pandas functions) by value.
+
+    Python workers then run them without riskloom being installed or on
+    their path; only PySpark, pandas and NumPy are needed on the executors.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

@@ -11,6 +11,8 @@ transaction history before the streams start.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from riskloom.operators import models as M
 from riskloom.operators.encoding import PreprocessModel, fit_preprocess, model_columns
 from riskloom.operators.sampling import class_weights, with_weights
 from riskloom.sources.tables import latest_per_key, load, transactions
+from riskloom.streaming import features as SF
 from riskloom.streaming import requests as R
 
 
@@ -28,7 +31,7 @@ class PipelinePaths:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("ingested", "quarantine", "scored", "alerts", "overview"):
+        if name in ("ingested", "quarantine", "scored", "alerts", "overview", "features", "control"):
             return f"{self.root}/{name}"
         raise AttributeError(name)
 
@@ -99,6 +102,48 @@ def run(
     return run_scoring(spark, paths, data_dir)
 
 
+def run_features(
+    spark: SparkSession, paths: PipelinePaths, delay: str = "3 days", flush: bool = True, flush_wait_s: int = 300
+) -> PipelinePaths:
+    """Per-customer history features of the ingested requests; with ``flush`` every waiting row is emitted.
+
+    The stream is the ingested requests plus the job's control folder. A
+    flush keeps one query running, appends a far-future control row and
+    stops once a micro-batch has run under the advanced watermark, which is
+    when the event-time timeouts emit the waiting rows.
+    """
+    spark.createDataFrame([], SF.CONTROL_SCHEMA).write.mode("ignore").parquet(f"{paths.control}/empty")
+
+    def start(available_now: bool):
+        ingested = spark.readStream.schema(spark.read.parquet(paths.ingested).schema).parquet(paths.ingested)
+        cols = ("transaction_id", "customer_id", "event_time", "transaction_amount", "device_id")
+        stream = ingested.select(*cols).unionByName(SF.control_stream(spark, paths.control))
+        return R.file_sink(
+            SF.features_stream(stream, delay), paths.features, paths.checkpoint("features"), available_now, interval="1 second"
+        )
+
+    start(True).awaitTermination()
+    if flush:
+        query = start(False)
+        try:
+            SF.write_control(spark, paths.control, f"flush-{uuid.uuid4().hex[:8]}")
+            deadline = time.time() + flush_wait_s
+            while time.time() < deadline:
+                query.processAllAvailable()
+                marks = [p.get("eventTime", {}).get("watermark", "") for p in query.recentProgress]
+                if any(m >= SF.FLUSH_WATERMARK_PREFIX for m in marks):
+                    query.processAllAvailable()
+                    break
+                time.sleep(1)
+        finally:
+            query.stop()
+    return paths
+
+
+def feature_rows(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
+    return spark.read.parquet(paths.features)
+
+
 def ingested_rows(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
     """Final ingested requests: one per transaction, the earliest received (then smaller request id)."""
     rows = spark.read.parquet(paths.ingested)

@@ -124,12 +124,14 @@ def overview(scored: DataFrame, width: str = "1 hour", delay: str = "3 days") ->
     )
 
 
-def file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, name: str | None = None):
-    """Start an exactly-once Parquet append sink."""
+def file_sink(
+    df: DataFrame, path: str, checkpoint: str, available_now: bool = True, name: str | None = None, interval: str = "10 seconds"
+):
+    """Start an exactly-once Parquet append sink (run to the end of the input, or every ``interval``)."""
     w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
     if name:
         w = w.queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
 
