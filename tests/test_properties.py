@@ -67,6 +67,7 @@ def test_weekday_report_has_seven_rows(spark):
 
 def test_previous_rows_cross_buckets_and_hot_key(spark):
     """A customer with many rows per day: neighbours must be found across day buckets."""
+    # Made-up rows for the test: one hot customer and a few small ones, some NULL devices.
     rng = np.random.default_rng(7)
     base = dt.datetime(2024, 1, 1)
     rows = []
@@ -159,6 +160,7 @@ def test_sample_and_oversample(spark):
 
 
 def test_cell_knn_matches_brute_force(spark):
+    # Made-up points for the test.
     rng = np.random.default_rng(3)
     pts = [(i, float(rng.normal()), float(rng.integers(0, 3)), float(rng.integers(0, 2))) for i in range(120)]
     pts += [(200 + i, 0.5, 1.0, 1.0) for i in range(3)]  # a few exact duplicates
