@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import models as M
 from riskloom.operators.encoding import PreprocessModel, fit_preprocess, model_columns
 from riskloom.operators.sampling import class_weights, with_weights
+from riskloom.sources import sinks
 from riskloom.sources.tables import latest_per_key, load, transactions
 from riskloom.streaming import features as SF
 from riskloom.streaming import requests as R
@@ -39,7 +40,7 @@ class PipelinePaths:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def fit_scorer(spark: SparkSession, data_dir: str, history_cutoff: str = "2025-01-01 00:00:00"):
+def fit_scorer(spark: SparkSession, data_dir: str, out_root: str, history_cutoff: str = "2025-01-01 00:00:00"):
     """Fit preprocessing and a class-weighted forest on the history; return (scorer, customer features)."""
     t = transactions(spark, data_dir)
     history = t.where(F.col("timestamp") < F.to_timestamp(F.lit(history_cutoff)))
@@ -52,7 +53,10 @@ def fit_scorer(spark: SparkSession, data_dir: str, history_cutoff: str = "2025-0
         F.avg("amount").alias("avg_amount"),
         F.when(F.count("amount") == 1, F.lit(0.0)).otherwise(F.stddev_samp("amount")).alias("std_amount"),
     )
-    return _scorer(pre, model), customers
+    # Stored once as a snapshot table: every micro-batch joins the table, not the history aggregate.
+    version = "v" + uuid.uuid4().hex[:12]
+    stored = sinks.publish_snapshot(spark, customers, f"{out_root}/customer_features", version)
+    return _scorer(pre, model), stored
 
 
 def _scorer(pre: PreprocessModel, model):
@@ -77,7 +81,7 @@ def run_ingest(
 
 def run_scoring(spark: SparkSession, paths: PipelinePaths, data_dir: str) -> PipelinePaths:
     """Score the ingested requests, then keep the alerts table and the hourly overview current."""
-    scorer, customers = fit_scorer(spark, data_dir)
+    scorer, customers = fit_scorer(spark, data_dir, paths.root)
     ingested = spark.readStream.schema(spark.read.parquet(paths.ingested).schema).parquet(paths.ingested)
     scored = R.score(ingested, customers, scorer)
     R.file_sink(scored, paths.scored, paths.checkpoint("scored")).awaitTermination()
