@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import normalized_label
@@ -68,8 +68,6 @@ def value_codes(df: DataFrame, col: str) -> DataFrame:
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-
     # One row per partition of the distinct values: a handful of rows.
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     return ordered.join(F.broadcast(offsets), "_pid").select("value", (F.col("_off") + F.col("_pos")).cast("int").alias("code"))
@@ -129,3 +127,11 @@ def filter_rows(df: DataFrame, label: int | None = None, customer: int | None =
     if until is not None:
         cond = cond & (F.col("timestamp") < F.to_timestamp(F.lit(until)))
     return df.where(cond)
+
+
+def select_features(df: DataFrame, cols: Sequence[str], label: str = "is_fraud") -> tuple[DataFrame, list[str]]:
+    """Keep the listed feature columns and the label; returns the frame and the names that were missing."""
+    present = set(df.columns)
+    missing = [c for c in list(cols) + [label] if c not in present]
+    keep = [c for c in list(cols) + [label] if c in present]
+    return df.select(*keep), missing

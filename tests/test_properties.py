@@ -180,3 +180,22 @@ def test_prune_features_keeps_first_of_correlated_pair(spark):
     by = {r["column_name"]: r for r in rows}
     assert len(rows) == 8 and by["amount"]["kept"]
     assert all(r["max_abs_corr"] is None or 0 <= r["max_abs_corr"] <= 1 + 1e-9 for r in rows)
+
+
+def test_function_stage_round_trips_in_a_pipeline(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from riskloom.operators.features import time_parts
+    from riskloom.operators.stages import FunctionStage
+
+    df = _seq_rows(spark)
+    model = Pipeline(stages=[FunctionStage.of(time_parts)]).fit(df)
+    path = str(tmp_path / "pipeline")
+    model.save(path)
+    again = PipelineModel.load(path)
+    assert sorted(map(tuple, again.transform(df).collect())) == sorted(map(tuple, model.transform(df).collect()))
+
+
+def test_select_features_reports_missing_names(spark):
+    out, missing = cleaning.C.select_features(_seq_rows(spark).withColumn("is_fraud", F.lit(0)), ["amount", "nope"])
+    assert out.columns == ["amount", "is_fraud"] and missing == ["nope"]
