@@ -19,6 +19,7 @@ from riskloom.operators.quantiles import approx_quantiles, exact_quantiles
 from riskloom.operators.sequence import previous_rows, with_order
 from riskloom.plans.common import RAW_SQL, TXNS_SQL, raw_txns, txns
 from riskloom.session import run_dir
+from riskloom.sources import sinks
 from riskloom.sources.tables import load
 
 AMOUNT_QS = [0.5, 0.95, 0.99]
@@ -608,7 +609,7 @@ def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_summary": R.customer_summary(t),
     }
     for name, df in reports.items():
-        df.write.mode("errorifexists").option("header", True).csv(f"{out}/{name}")
+        sinks.write_table(df, f"{out}/{name}", fmt="csv")
     summary = dataset_summary(t)
     row = summary.collect()[0].asDict()  # a single row
     summary.coalesce(1).write.mode("errorifexists").json(f"{out}/summary_json")

@@ -21,7 +21,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
-        w.option("header", True).csv(path)
+        # Spark's CSV writer trims surrounding spaces unless told otherwise; text is kept exactly.
+        w.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     else:
         w.format(fmt).save(path)
 
@@ -37,7 +38,9 @@ def write_summary(row: dict, spark: SparkSession, path: str, fmt: str = "json")
         lines = spark.createDataFrame([(f"{k}: {v}",) for k, v in row.items()], "value string")
         lines.coalesce(1).write.mode("errorifexists").text(path)
     elif fmt == "csv":
-        spark.createDataFrame([row]).coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+        spark.createDataFrame([row]).coalesce(1).write.mode("errorifexists").option("header", True).option(
+            "ignoreLeadingWhiteSpace", False
+        ).option("ignoreTrailingWhiteSpace", False).csv(path)
     else:
         spark.createDataFrame([(json.dumps(row, default=str),)], "value string").coalesce(1).write.mode(
             "errorifexists"

@@ -132,34 +132,29 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV export of table ``name`` with the declared schema.
+    """Read a headered CSV export of table ``name`` into the declared schema.
 
-    Nested columns cannot live in CSV, so ``geo`` is expected as ``lat`` and
-    ``lon`` columns and folded back into the struct.
+    Columns are matched by their header names, not by position, and cast to
+    the declared types (a value that does not parse becomes NULL). Nested
+    columns cannot live in CSV, so ``geo`` is read from ``lat`` and ``lon``
+    columns and arrays from ``|``-separated text.
     """
     configure(spark)
     schema = SCHEMAS[name]
-    flat = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StructType):
-            flat += [T.StructField(s.name, s.dataType) for s in f.dataType.fields]
-        elif isinstance(f.dataType, T.ArrayType):
-            flat.append(T.StructField(f.name, T.StringType()))
-        else:
-            flat.append(f)
-    df = spark.read.schema(T.StructType(flat)).option("header", True).csv(path)
+    df = spark.read.option("header", True).csv(path)
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, T.StructType):
-            parts = [F.col(s.name) for s in f.dataType.fields]
-            all_null = parts[0].isNull()
-            for p in parts[1:]:
-                all_null = all_null & p.isNull()
-            cols.append(F.when(all_null, F.lit(None)).otherwise(F.struct(*parts)).alias(f.name))
+            parts = [F.col(s.name).try_cast(s.dataType).alias(s.name) for s in f.dataType.fields]
+            all_null = None
+            for s_ in f.dataType.fields:
+                cond = F.col(s_.name).isNull()
+                all_null = cond if all_null is None else all_null & cond
+            cols.append(F.when(all_null, F.lit(None).cast(f.dataType)).otherwise(F.struct(*parts)).alias(f.name))
         elif isinstance(f.dataType, T.ArrayType):
             cols.append(F.split(F.col(f.name), r"\|").alias(f.name))
         else:
-            cols.append(F.col(f.name))
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 

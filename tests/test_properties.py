@@ -199,3 +199,24 @@ def test_function_stage_round_trips_in_a_pipeline(spark, tmp_path):
 def test_select_features_reports_missing_names(spark):
     out, missing = cleaning.C.select_features(_seq_rows(spark).withColumn("is_fraud", F.lit(0)), ["amount", "nope"])
     assert out.columns == ["amount", "is_fraud"] and missing == ["nope"]
+
+
+def test_csv_export_reads_back_with_declared_schema(spark, tmp_path):
+    from riskloom.sources.tables import TXNS_SCHEMA, load, read_csv_table
+
+    raw = load(spark, os.path.join(data_root(), "odd"), "txns")
+    flat = raw.select(
+        *[F.col(f.name) for f in TXNS_SCHEMA.fields if f.name not in ("geo",)],
+        F.col("geo.lat").alias("lat"),
+        F.col("geo.lon").alias("lon"),
+    )
+    path = str(tmp_path / "txns_csv")
+    flat.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(path)
+    back = read_csv_table(spark, path, "txns")
+    assert back.schema == TXNS_SCHEMA
+    assert back.count() == raw.count()
+    assert back.where(F.col("geo").isNull()).count() == raw.where(F.col("geo").isNull() | (F.col("geo.lat").isNull() & F.col("geo.lon").isNull())).count()
+    cols = ["transaction_id", "timestamp", "amount", "location", "is_fraud", "ingested_at"]
+    assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == sorted(map(tuple, raw.select(*cols).collect()), key=repr)
