@@ -72,3 +72,27 @@ def test_smote_rows_interpolate_between_fraud_rows(spark):
         assert lo - 1e-9 <= r["amount_log"] <= hi + 1e-9
     again = {r["synthetic_id"]: r["neighbour_id"] for r in analysis.smote_minority(spark, d).collect()}
     assert all(again[r["synthetic_id"]] == r["neighbour_id"] for r in syn)
+
+
+def test_approx_distinct_within_five_percent(spark):
+    from riskloom.plans import reports
+
+    d = os.path.join(data_root(), "sf0.01")
+    exact = {r["column_name"]: r["distinct_count"] for r in reports.distinct_counts(spark, d).collect()}
+    approx = {r["column_name"]: r["approx_distinct"] for r in reports.approx_distinct_counts(spark, d).collect()}
+    assert set(exact) == set(approx)
+    for c, n in exact.items():
+        assert abs(approx[c] - n) <= 0.05 * n
+
+
+def test_importances_sum_to_one_over_ten_columns(spark):
+    rows = modeling.feature_importance(spark, _small()).collect()
+    assert len(rows) == 10
+    assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-6
+    assert sorted(r["rank"] for r in rows) == list(range(1, 11))
+
+
+def test_forest_counts_cover_the_test_split(spark):
+    r = modeling.fit_and_evaluate_forest(spark, _small()).collect()[0]
+    assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["test_rows"]
+    assert r["roc_auc"] is None or 0.0 <= r["roc_auc"] <= 1.0
