@@ -96,3 +96,11 @@ def test_forest_counts_cover_the_test_split(spark):
     r = modeling.fit_and_evaluate_forest(spark, _small()).collect()[0]
     assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["test_rows"]
     assert r["roc_auc"] is None or 0.0 <= r["roc_auc"] <= 1.0
+
+
+def test_explanations_cover_every_row_and_column(spark):
+    rows = analysis.explain_scores(spark, _small())
+    per = rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"), F.sum("contribution").alias("s")).collect()
+    assert per and all(r["n"] == 10 for r in per)
+    assert all(r["s"] == r["s"] and abs(r["s"]) < 1e6 for r in per)
+    assert per and len(per) == txns(spark, _small()).count()
