@@ -629,3 +629,27 @@ FROM t"""
 
 def summary_as_json(row: dict) -> str:
     return json.dumps(row, default=str)
+
+
+def shared_device_report(spark: SparkSession, data_dir: str, min_customers: int = 2) -> DataFrame:
+    """Devices used by at least ``min_customers`` customers, with transactions, frauds and fraud rate.
+
+    Devices shared across customers are a common sign of fraud rings and of
+    agents paying for others; the distinct customer count is a two-level
+    aggregation, so a heavily used device is combined before the shuffle.
+    """
+    t = txns(spark, data_dir).where(F.col("device_id").isNotNull())
+    per = t.groupBy("device_id").agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count(F.lit(1)).alias("txns"),
+        F.count_if(F.col("is_fraud") == 1).alias("frauds"),
+    )
+    return per.where(F.col("customers") >= min_customers).select(
+        "device_id", "customers", "txns", "frauds", (F.col("frauds") / F.col("txns")).alias("fraud_rate")
+    )
+
+
+SHARED_DEVICE_REPORT_SQL = f"""WITH {TXNS_SQL}
+SELECT device_id, count(DISTINCT customer_id) AS customers, count(*) AS txns,
+       count(*) FILTER (WHERE is_fraud = 1) AS frauds, count(*) FILTER (WHERE is_fraud = 1) / count(*) AS fraud_rate
+FROM t WHERE device_id IS NOT NULL GROUP BY device_id HAVING count(DISTINCT customer_id) >= 2"""
