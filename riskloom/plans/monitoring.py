@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import decision, hour_of_day, label_key, risk_level
 from riskloom.operators import evaluation as EV
 from riskloom.operators.ordered import js_divergence, ks_statistic
+from riskloom.operators.quantiles import exact_quantiles
 from riskloom.plans.common import PAIRS_SQL, TXNS_SQL, txns
 from riskloom.session import job_root
 from riskloom.sources import sinks
@@ -416,3 +417,34 @@ QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY coalesce(test_auc, t
 
 def latest_log_rows(log: DataFrame) -> DataFrame:
     return latest_per_key(log, "transaction_id", [F.col("scored_at").desc(), F.col("log_id").desc()])
+
+
+def verdict_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from transaction to verdict per verdict source: count, mean, median, 90th percentile and maximum.
+
+    Tells monitoring how long to wait before a week's labels are mostly in.
+    Every verdict row counts (second verdicts included); verdicts for
+    transactions missing from the transaction table are left out.
+    """
+    t = txns(spark, data_dir).select("transaction_id", "timestamp")
+    v = load(spark, data_dir, "verdicts").select("transaction_id", "source", "decided_at")
+    lag = v.join(t, "transaction_id").select(
+        "source", ((F.unix_micros("decided_at") - F.unix_micros("timestamp")) / 86_400_000_000.0).alias("lag_days")
+    )
+    base = lag.groupBy("source").agg(
+        F.count(F.lit(1)).alias("verdicts"), F.avg("lag_days").alias("mean_days"), F.max("lag_days").alias("max_days")
+    )
+    q = exact_quantiles(lag, "lag_days", [0.5, 0.9], ["source"]).groupBy("source").agg(
+        F.max(F.when(F.col("qi") == 0, F.col("value"))).alias("median_days"),
+        F.max(F.when(F.col("qi") == 1, F.col("value"))).alias("p90_days"),
+    )
+    return base.join(q, "source").select("source", "verdicts", "mean_days", "median_days", "p90_days", "max_days")
+
+
+VERDICT_LAG_REPORT_SQL = f"""WITH {TXNS_SQL}, l AS (
+  SELECT v.source, (epoch_us(timezone('UTC', v.decided_at)) - epoch_us(t."timestamp")) / 86400000000.0 AS lag_days
+  FROM verdicts v JOIN t USING (transaction_id)
+)
+SELECT source, count(*) AS verdicts, avg(lag_days) AS mean_days, quantile_cont(lag_days, 0.5) AS median_days,
+       quantile_cont(lag_days, 0.9) AS p90_days, max(lag_days) AS max_days
+FROM l GROUP BY source"""
