@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import checkpoint_dir, run_dir, table_path
@@ -23,3 +27,17 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def share(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """A function that gives ``value`` in tasks. Each Python worker unpacks it once for all its tasks."""
+    held = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def get() -> Any:
+        import pickle
+
+        if "value" not in held.value:
+            held.value["value"] = pickle.loads(held.value["packed"])
+        return held.value["value"]
+
+    return get

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import table
+from riskloom.llm.common import share, table
 
 SPACE = "▁"
 # Piece kinds in a model file: 1 normal, 2 unknown, 3 control, 4 user defined, 5 unused, 6 byte.
@@ -281,11 +281,11 @@ def decode_ids(model: PieceModel, ids: list[int]) -> str:
 
 def encode_texts(spark: SparkSession, model: PieceModel, text: Column) -> Column:
     """Array of piece ids for each text; an empty array for a missing or empty text."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = shared.value.encoder
+        encoder = shared().encoder
         for texts in batches:
             yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
 
@@ -294,12 +294,12 @@ def encode_texts(spark: SparkSession, model: PieceModel, text: Column) -> Column
 
 def decode_texts(spark: SparkSession, model: PieceModel, ids: Column) -> Column:
     """Text of each array of piece ids; an empty text for a missing or empty array."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
-            yield pd.Series([decode_ids(shared.value, [] if r is None else [int(i) for i in r]) for r in rows], dtype=object)
+            yield pd.Series([decode_ids(shared(), [] if r is None else [int(i) for i in r]) for r in rows], dtype=object)
 
     return decode(ids)
 
@@ -312,14 +312,14 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     other columns of ``docs`` are not read.
     """
     spark, model = docs.sparkSession, load_model(model_path)
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
 
     @F.pandas_udf("token_ids array<int>, n_tokens long, round_trip boolean")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = shared.value.encoder
+        encoder = shared().encoder
         for texts in batches:
             ids = [encoder.encode(t) for t in texts]
-            same = [decode_ids(shared.value, i) == (t or "") for i, t in zip(ids, texts)]
+            same = [decode_ids(shared(), i) == (t or "") for i, t in zip(ids, texts)]
             yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "n_tokens": [len(i) for i in ids], "round_trip": same})
 
     return docs.select("doc_id", run("text").alias("r")).select("doc_id", "r.*")
