@@ -174,12 +174,12 @@ def _across(members: DataFrame, apart: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, text_hash, n_shingles, component_id, group`` for each row of ``docs`` (``doc_id``, ``text``).
 
     Texts are similar when their shingle sets share at least 85 percent of
     their union. ``component_id`` is the smallest ``doc_id`` that similar
     texts lead to, the row's own included. A missing, empty or blank text has
-    no shingles and stays alone. Rows with equal words are one node, also if
+    no shingles and stays alone, without a ``group``. Rows with equal words are one node, also if
     they repeat a ``doc_id`` or lack it; a group whose rows all lack it has no
     id. Other columns are not read.
     """
@@ -217,10 +217,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     first = nodes.select("key", "first").join(found, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("root", "key").alias("root"))
     least = first.groupBy("root").agg(F.min("first").alias("component"))
-    named = first.join(least, "root").select("key", "component")
+    named = first.join(least, "root").select("key", "component", F.col("root").alias("group"))
     out = rows.join(named, "key", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", F.col("key").alias("text_key"), "n_shingles", own.alias("component_id"))
+    return out.select("doc_id", F.col("h").alias("text_hash"), "n_shingles", own.alias("component_id"), "group")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of similar texts, the one with the smallest ``doc_id``, with all its columns.
+
+    Rows without words all stay. Columns of ``docs`` named ``_near`` and ``_hash`` aren't allowed.
+    """
+    rows = written(near_duplicates(docs).where("group IS NOT NULL").groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("copies")), "near_duplicates")
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash")).alias("first"))
+    rows = rows.join(first, "group").select("doc_id", "text_hash", "copies", (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))).alias("stays"))
+    marks = rows.where("not stays OR copies > 1").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.when(F.col("stays"), "again").otherwise("goes").alias("_near"))
+    marked = docs.join(broadcast_if_small(marks), (F.xxhash64(docs["text"]) == F.col("_hash")) & docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    once = marked.where("_near IS NULL").select(*[docs[c] for c in docs.columns])
+    again = marked.where("_near = 'again'").dropDuplicates(["_id", "_hash"]).select(*[docs[c] for c in docs.columns])
+    return once.unionByName(again)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
