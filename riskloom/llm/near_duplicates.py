@@ -36,7 +36,7 @@ BANDS = SIZE // ROWS
 HUBS = 3
 # Similar texts agree in fewer places of the sketch than this once in several thousand pairs.
 SLACK = 0.11
-BLOCK = 100
+BLOCK, CHUNK = 100, 8192
 _MIX, _WEIGHTS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
 
 
@@ -138,39 +138,58 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
-def _across(members: DataFrame, apart: DataFrame) -> DataFrame:
-    """Pairs that can be similar from different parts of one bucket.
-
-    Each bucket's largest part is dealt out in blocks; all its other members
-    meet every block, in blocks of their own. Work grows with the members that
-    are still apart, not with the square of a large group.
+def shared_items(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Size of the intersection of every set in ``left`` with every set in ``right``, in bounded memory."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, item = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    out = np.zeros((len(left), len(right)))
+    for low in range(0, int(item[-1]) + 1, CHUNK):
+        part = slice(*np.searchsorted(item, [low, low + CHUNK]))
+        has = np.zeros((len(sets), CHUNK), np.float32)
+        has[owner[part], item[part] - low] = 1
+        out += has[left] @ has[right].T
+    return out
+
+
+def _across(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between different parts of one bucket, compared on the full shingle sets.
+
+    ``members`` names the part (``root``) of each text in a bucket. A bucket's
+    largest part is dealt out in blocks; all its other members meet every
+    block, in blocks of their own. Work grows with the members that are still
+    apart, not with the square of a large group. Of the links between the same
+    two parts within a block, one is returned.
     """
     sizes = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
         F.max(F.struct("count", "root")).alias("top"), F.sum("count").alias("n"), F.count("*").alias("parts")
     ).where("parts > 1")
-    rest = F.ceil((F.col("n") - F.col("top.count")) / BLOCK).cast("int")
-    rows = members.join(sizes.select("bucket", F.col("top.root").alias("main"), F.greatest(F.ceil(F.col("top.count") / BLOCK).cast("int"), rest).alias("wide"), rest.alias("deep")), "bucket")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    deep = blocks(F.col("n") - F.col("top.count"))
+    sizes = sizes.select("bucket", F.col("top.root").alias("main"), F.greatest(blocks(F.col("top.count")), deep).alias("wide"), deep.alias("deep"))
     here = F.xxhash64("key", "bucket")
-    small = F.col("root") != F.col("main")
-    cells = F.when(small, F.concat(
-        F.transform(F.sequence(F.lit(0), F.col("wide") - 1), lambda j: F.struct(F.pmod(here, "deep").cast("int").alias("i"), j.alias("j"), F.lit(0).alias("side"))),
-        F.transform(F.sequence(F.lit(0), F.col("deep") - 1), lambda i: F.struct(i.alias("i"), F.pmod(here, "deep").cast("int").alias("j"), F.lit(1).alias("side"))),
-    )).otherwise(F.transform(F.sequence(F.lit(0), F.col("deep") - 1), lambda i: F.struct(i.alias("i"), F.pmod(here, "wide").cast("int").alias("j"), F.lit(1).alias("side"))))
-    cells = rows.select("bucket", "key", "root", "n_shingles", "sketch", F.explode(cells).alias("c")).select("bucket", "c.*", "key", "root", "n_shingles", "sketch")
-
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        a, b = rows[rows.side == 0], rows[rows.side == 1]
-        out = []
-        if len(a) and len(b):
-            y = np.frombuffer(b"".join(b.sketch), np.uint8).reshape(-1, SIZE)
-            size, root, key = b.n_shingles.to_numpy(), b.root.to_numpy(), b.key.to_numpy()
-            for k, r, n, s in zip(a.key, a.root, a.n_shingles, a.sketch):
-                near = (np.frombuffer(s, np.uint8) == y).mean(axis=1) >= PERCENT / 100 - SLACK
-                near &= (100 * np.minimum(size, n) >= PERCENT * np.maximum(size, n)) & (root != r)
-                out += [(min(k, o), max(k, o)) for o in key[near]]
-        return pd.DataFrame(out, columns=["a", "b"])
-
-    return cells.groupBy("bucket", "i", "j").applyInPandas(pairs, "a binary, b binary").distinct().join(apart, ["a", "b"], "left_anti")
+    spread = lambda n: F.pmod(here, n).cast("int")
+    cell = lambda i, j, side: F.struct(i.alias("i"), j.alias("j"), F.lit(side).alias("side"))
+    rows = F.transform(F.sequence(F.lit(0), F.col("wide") - 1), lambda j: cell(spread(F.col("deep")), j, 0))
+    columns = lambda width: F.transform(F.sequence(F.lit(0), F.col("deep") - 1), lambda i: cell(i, spread(F.col(width)), 1))
+    cells = F.when(F.col("root") == F.col("main"), columns("wide")).otherwise(F.concat(rows, columns("deep")))
+    cells = members.join(sizes, "bucket").select("bucket", "key", "root", F.explode(cells).alias("c")).select("bucket", "c.*", "key", "root")
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = (np.flatnonzero(rows.side == side) for side in (0, 1))
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": []})
+        sets = [shingles(split_words(t)) for t in rows.text]
+        size = np.array([len(x) for x in sets])
+        _, part = np.unique(rows.root.to_numpy(), return_inverse=True)
+        both = shared_items(sets, left, right)
+        i, j = np.nonzero((100 * both >= PERCENT * (size[left][:, None] + size[right] - both)) & (part[left][:, None] != part[right]))
+        _, one = np.unique(part[left[i]] * len(rows) + part[right[j]], return_index=True)
+        key = rows.key.to_numpy()
+        return pd.DataFrame({"a": key[left[i[one]]], "b": key[right[j[one]]]})
+
+    return cells.join(texts, "key").groupBy("bucket", "i", "j").applyInPandas(links, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -212,8 +231,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = components(links)
     # In the smallest buckets every pair holds a hub.
     named = members.where(F.size("hubs") < F.col("n") - 1).join(found, members["key"] == found["node"], "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
-    more = written(_across(named.join(nodes.select("key", "n_shingles", "sketch"), "key"), pairs), "similar_sketches")
-    found = components(links.unionByName(_confirmed(more, texts)))
+    found = components(links.unionByName(_across(named, texts)))
 
     first = nodes.select("key", "first").join(found, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("root", "key").alias("root"))
     least = first.groupBy("root").agg(F.min("first").alias("component"))
