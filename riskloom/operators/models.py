@@ -25,8 +25,9 @@ from riskloom.operators import evaluation as EV
 
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
-# One-hot slots kept per categorical column for model training.
-TRAINING_SLOTS = 200
+# Labelled rows that models are fitted on. Every value among them has its own one-hot slot, and tree
+# learners keep a dense array of all slots for each row, so this bounds both sides of that table.
+FIT_ROWS = 4000
 
 
 @dataclass
@@ -50,7 +51,7 @@ def default_candidates(seed: int = 42, trees: int = 50, rounds: int = 30) -> lis
             "random_forest",
             0,
             lambda total_w: RandomForestClassifier(
-                numTrees=trees, maxDepth=10, featureSubsetStrategy="sqrt", seed=seed, weightCol="weight"
+                numTrees=trees, maxDepth=10, featureSubsetStrategy="sqrt", seed=seed, weightCol="weight", maxMemoryInMB=512
             ),
             "weight",
             {"numTrees": trees, "maxDepth": 10},

@@ -6,9 +6,9 @@ coordinate, so the query's nearest points in that cell are among the few
 just below and just above it in that coordinate's order. For every query
 and every cell the running count of points before the query gives its rank
 position; the candidates are fetched with an equi-join on (cell, rank).
-The work per query is (cells x a constant), never all pairs, and the
-result is exact apart from ties of more than ``margin`` points at one
-distance.
+The work per query is (cells x a constant), never all pairs. Of the points at one place only the
+``k + 1`` with the smallest ids can be anyone's neighbours, so the nearest
+``2 * k + 1`` of those on each side hold the exact result, whatever the ties.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ def cell_knn(
     value: str,
     discrete: Sequence[str],
     k: int = 5,
-    margin: int = 5,
 ) -> DataFrame:
     """For every point, its ``k`` nearest other points: ``id, neighbour_id, distance, nn_rank``.
 
@@ -39,7 +38,8 @@ def cell_knn(
     pts = points.select(F.col(id_col).alias("_id"), F.col(value).cast("double").alias("_v"), *[F.col(c).cast("double").alias(c) for c in discrete])
     pts = pts.withColumn("_cell", F.to_json(cell))
     cells = pts.select("_cell", *[F.col(c).alias(f"_c_{c}") for c in discrete]).distinct()
-    refs = pts.select("_cell", "_v", "_id", F.lit(1).alias("_kind"))
+    place = Window.partitionBy("_cell", "_v").orderBy("_id")
+    refs = pts.withColumn("_at", F.row_number().over(place)).where(F.col("_at") <= k + 1).select("_cell", "_v", "_id", F.lit(1).alias("_kind"))
     probes = (
         pts.select(F.col("_id").alias("_q"), F.col("_v").alias("_qv"))
         .crossJoin(cells.select("_cell"))  # one copy per cell, a bounded factor
@@ -50,7 +50,7 @@ def cell_knn(
     ref_rank = ranked.where(F.col("_kind") == 1).select("_cell", F.col("_r_n").alias("_rank"), F.col("_id").alias("neighbour_id"), F.col("_v").alias("_nv"))
     probe_pos = ranked.where(F.col("_kind") == 0).select("_cell", F.col("_id").alias("_q"), F.col("_r_n").alias("_before"))
     wanted = probe_pos.withColumn(
-        "_rank", F.explode(F.sequence(F.col("_before") - (k + margin - 1), F.col("_before") + (k + margin + 1)))
+        "_rank", F.explode(F.sequence(F.col("_before") - 2 * k - 1, F.col("_before") + 2 * k + 2))
     ).where(F.col("_rank") >= 1)
     cand = wanted.join(ref_rank, ["_cell", "_rank"]).where(F.col("neighbour_id") != F.col("_q"))
     cand = cand.join(cells, "_cell")

@@ -158,6 +158,13 @@ def single_use_devices(df: DataFrame) -> DataFrame:
     return describe_one(per, "n").withColumnRenamed("count", "customers")
 
 
+def correlation(a: str, b: str) -> Column:
+    """Pearson correlation over the rows where both are non-null; NULL if one of them is constant there."""
+    both = F.col(a).isNotNull() & F.col(b).isNotNull()
+    x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation per ordered pair over rows where both are non-null."""
     cols = list(cols)
@@ -165,7 +172,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for i, a in enumerate(cols):
         aggs.append(F.stddev_samp(F.when(F.col(a).isNotNull(), F.col(a))).alias(f"sd_{a}"))
         for b in cols[i + 1 :]:
-            aggs.append(F.corr(a, b).alias(f"c_{a}__{b}"))
+            aggs.append(correlation(a, b).alias(f"c_{a}__{b}"))
     wide = df.select(*[F.col(c).cast("double") for c in cols]).agg(*aggs)
     entries = []
     for i, a in enumerate(cols):

@@ -25,6 +25,15 @@ def hash_rank(df: DataFrame, seed: int, label: str = "is_fraud", key: str = "tra
     return h.join(cum, [label, "_h"]).join(n, label)
 
 
+def bounded_rows(df: DataFrame, rows: int, seed: int = 42, label: str = "is_fraud") -> DataFrame:
+    """About ``rows`` rows, drawn by seeded hash within each class in proportion to its size; all rows if there are no more."""
+    total = df.count()
+    if total <= rows:
+        return df
+    share = F.ceil(F.col("_n") * F.lit(rows / total))
+    return hash_rank(df, seed, label).where(F.col("_rank") <= share).drop("_h", "_rank", "_n")
+
+
 def stratified_split(df: DataFrame, test: float = 0.2, seed: int = 42, label: str = "is_fraud") -> DataFrame:
     """Adds ``split``: exactly ``floor(test * n + 0.5)`` rows of each class are 'test'."""
     r = hash_rank(df, seed, label)

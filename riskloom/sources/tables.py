@@ -233,14 +233,6 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
-# Raw JSON token kinds, used to reject an id or amount that is present but of the wrong JSON type.
-_RAW_SCHEMA = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("transaction_amount", T.StringType()),
-    ]
-)
-
 PARSED_COLUMNS = [
     "request_id",
     "received_at",
@@ -262,29 +254,40 @@ def parse_requests(requests: DataFrame, json_col: str = "payload") -> DataFrame:
 
     Works on batch and streaming frames alike: it is a pure projection.
     """
-    opts = {"mode": "PERMISSIVE", "allowNumericLeadingZeros": "false"}
-    p = F.from_json(F.col(json_col), PAYLOAD_SCHEMA, opts)
-    raw = F.from_json(F.col(json_col), _RAW_SCHEMA, opts)
-    trimmed = F.trim(F.col(json_col))
+    # A variant keeps the JSON types, so text that looks like a number stays text. The parser ignores what
+    # follows a value; inside a list, anything but white space there makes the text invalid.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(json_col), F.lit("]")))
+    value = F.try_variant_get(listed, "$[0]", "variant")
+    is_object = F.schema_of_variant(value).startswith("OBJECT") & F.try_variant_get(listed, "$[1]", "variant").isNull()
+
+    def typed(name: str, kind: str) -> Column:
+        number = kind != "string"
+        found = F.try_variant_get(value, f"$.{name}", kind)
+        if not number:
+            return found
+        return F.when(F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), found)
+
+    p = {f.name: typed(f.name, f.dataType.simpleString()) for f in PAYLOAD_SCHEMA.fields}
     ts_text = p["timestamp"]
     cid = p["customer_id"]
+    customer = F.when(cid.rlike(r"^C[0-9]+$"), F.substring(cid, 2, 400).try_cast("bigint"))
     event_time = F.try_to_timestamp(
         F.when(ts_text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), ts_text), F.lit("yyyy-MM-dd'T'HH:mm:ss")
     )
     reason = (
-        F.when(~trimmed.startswith("{") | p.isNull(), "not_json_object")
+        F.when(~F.coalesce(is_object, F.lit(False)), "not_json_object")
         .when(p["transaction_id"].isNull(), "transaction_id")
         .when(cid.isNull(), "customer_id_missing")
-        .when(~cid.rlike(r"^C[0-9]+$"), "customer_id")
+        .when(~cid.rlike(r"^C[0-9]+$") | customer.isNull(), "customer_id")
         .when(event_time.isNull(), "timestamp")
-        .when(p["transaction_amount"].isNull() | raw["transaction_amount"].isNull(), "transaction_amount")
+        .when(p["transaction_amount"].isNull(), "transaction_amount")
     )
     return requests.select(
         "request_id",
         "received_at",
         F.col(json_col),
         p["transaction_id"].alias("transaction_id"),
-        F.when(cid.rlike(r"^C[0-9]+$"), F.substring(cid, 2, 30).cast("bigint")).alias("customer_id"),
+        customer.alias("customer_id"),
         event_time.alias("event_time"),
         p["transaction_amount"].alias("transaction_amount"),
         p["merchant_id"].alias("merchant_id"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import models as M
 from riskloom.operators.encoding import PreprocessModel, fit_preprocess, model_columns
-from riskloom.operators.sampling import class_weights, with_weights
+from riskloom.operators.sampling import bounded_rows, class_weights, with_weights
 from riskloom.sources import sinks
 from riskloom.sources.tables import latest_per_key, load, transactions
 from riskloom.streaming import features as SF
@@ -45,8 +45,9 @@ def fit_scorer(spark: SparkSession, data_dir: str, out_root: str, history_cutoff
     t = transactions(spark, data_dir)
     history = t.where(F.col("timestamp") < F.to_timestamp(F.lit(history_cutoff)))
     cols = model_columns(history)
-    train = with_weights(cols, class_weights(cols))
-    pre = fit_preprocess(train, max_slots=M.TRAINING_SLOTS)
+    train = bounded_rows(cols, M.FIT_ROWS)
+    train = with_weights(train, class_weights(train)).persist()
+    pre = fit_preprocess(train)
     feats = pre.transform(train).select("features", F.col("is_fraud").cast("double").alias("label"), "weight", "booster_weight")
     model = M.fit_candidate(M.default_candidates()[0], feats)
     customers = history.groupBy("customer_id").agg(
