@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,3 +183,13 @@ def test_tree_matching():
     b = ("body", ("div", ("p",), ("a",)), ("div",))
     assert html_text.match(a, b)[0] == 4
     assert html_text.match(a, ("head",)) == (0, ())
+
+
+def test_language_chances_sum_to_one(spark):
+    texts = spark.createDataFrame([("abab abba baab", "x"), ("abca cabac bcab", "y")], "text string, lang string")
+    models = languages.learn(texts)
+    for k, letters in enumerate(("ab ", "abc ")):
+        for before in ("aba", "  b", "cac", "zzz"):
+            # One unseen letter stands for all others.
+            losses = [models.losses(np.array([ord(c) for c in before + last], np.uint16))[0, k] for last in letters + "q"]
+            assert np.exp(-np.array(losses)).sum() == pytest.approx(1, abs=1e-4)
