@@ -48,7 +48,11 @@ def exact_quantiles(
     largest = est.agg(F.max("d")).collect()[0][0] or 0  # one number
     if largest * 1.05 <= in_memory_limit:
         return _percentile_path(df, value, qs, groups)
-    return _bucketed_path(df, value, qs, groups, buckets)
+    if not groups:
+        return _bucketed_path(df, value, qs, groups, buckets)
+    # As fields of one struct, NULL group values are equal in joins.
+    one = df.select(F.struct(*groups).alias("_group"), F.col(value).alias("_value"))
+    return _bucketed_path(one, "_value", qs, ["_group"], buckets).select("_group.*", "qi", "q", "value")
 
 
 def _percentile_path(df: DataFrame, value: str, qs: Sequence[float], groups: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from riskloom.operators import evaluation as EV
 from riskloom.operators.ordered import js_divergence, ks_statistic
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.plans.common import PAIRS_SQL, TXNS_SQL, txns
-from riskloom.session import job_root
+from riskloom.session import checkpoint_dir, job_root
 from riskloom.sources import sinks
 from riskloom.sources.tables import latest_per_key, load
 
@@ -87,7 +87,8 @@ def high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("_mid", F.monotonically_increasing_id())
     # Position = rows in earlier sort partitions plus place inside the partition.
     ranked = ranked.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    ranked = ranked.checkpoint() if spark.sparkContext.getCheckpointDir() else ranked.cache()
+    checkpoint_dir(spark)
+    ranked = ranked.checkpoint()
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offs = sizes.select(
         "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")

@@ -220,3 +220,12 @@ def test_csv_export_reads_back_with_declared_schema(spark, tmp_path):
     assert back.where(F.col("geo").isNull()).count() == raw.where(F.col("geo").isNull() | (F.col("geo.lat").isNull() & F.col("geo.lon").isNull())).count()
     cols = ["transaction_id", "timestamp", "amount", "location", "is_fraud", "ingested_at"]
     assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == sorted(map(tuple, raw.select(*cols).collect()), key=repr)
+
+
+def test_quantiles_of_a_null_group_agree_on_both_paths(spark):
+    from riskloom.operators.quantiles import exact_quantiles
+
+    rows = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0), ("b", None)], "g string, v double")
+    for limit in (0, 1000):
+        found = {r.g: r.value for r in exact_quantiles(rows, "v", [0.5], ["g"], in_memory_limit=limit).collect()}
+        assert found == {None: 2.0, "a": 5.0, "b": None}
