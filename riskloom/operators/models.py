@@ -39,7 +39,7 @@ class Candidate:
     params: dict
 
 
-def default_candidates(seed: int = 42, trees: int = 50, rounds: int = 30) -> list[Candidate]:
+def default_candidates(seed: int = 42, trees: int = 200, rounds: int = 300) -> list[Candidate]:
     """The compared classifiers, in selection order.
 
     ``trees`` and ``rounds`` set the ensemble sizes; boosters weight

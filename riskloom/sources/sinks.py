@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from riskloom.session import run_dir
 
 COMMIT_DIR = "_committed"
 
@@ -27,6 +28,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         w.format(fmt).save(path)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder under the output root and read back.
+
+    Later jobs plan against a plain table: learners that start many jobs do
+    not carry the whole preparation in every plan, and a lost executor costs
+    a reread and not a recomputation.
+    """
+    path = f"{run_dir(df.sparkSession, job)}/rows"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_json_lines(df: DataFrame, path: str) -> None:
     """Append rows as JSON lines; each call adds new files next to the earlier ones."""
     df.write.mode("append").json(path)
@@ -71,7 +84,3 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no committed snapshot under {root}")
     return spark.read.parquet(f"{root}/{versions[-1]}")
-
-
-def with_date_partition(df: DataFrame, ts: str, name: str = "date") -> DataFrame:
-    return df.withColumn(name, F.to_date(F.col(ts)))
