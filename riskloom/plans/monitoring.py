@@ -226,14 +226,19 @@ UNION ALL SELECT 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(n, 0), 0)
 
 
 def attach_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every log row from the latest verdict of its transaction; rerunning changes nothing."""
+    """Label every log row from the latest verdict of its transaction.
+
+    The labelled log is published as the newest version of its stored table;
+    a rerun over the same input leaves its rows as they are.
+    """
     log = load(spark, data_dir, "score_log")
     v = EV.latest_verdicts(load(spark, data_dir, "verdicts")).select(
         "transaction_id", F.col("verdict").alias("label"), F.col("source").alias("label_source"), F.col("decided_at").alias("labelled_at")
     )
-    return log.join(v, "transaction_id", "left").select(
+    labelled = log.join(v, "transaction_id", "left").select(
         "log_id", "transaction_id", "fraud_score", "scored_at", "label", "label_source", "labelled_at"
     )
+    return sinks.publish_snapshot(spark, labelled, job_root(spark, "labelled_score_log"), sinks.new_version())
 
 
 ATTACH_VERDICTS_SQL = """WITH v AS (
@@ -254,9 +259,11 @@ def upsert_labels(history: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def append_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with the latest verdicts merged in, published as the newest version of the training table."""
     cols = ["transaction_id", "customer_id", "timestamp", "amount", "merchant_category", "merchant_id", "device_id", "location", "is_fraud"]
     hist = txns(spark, data_dir).select(*cols)
-    return upsert_labels(hist, load(spark, data_dir, "verdicts")).select(*cols, "label_source")
+    merged = upsert_labels(hist, load(spark, data_dir, "verdicts")).select(*cols, "label_source")
+    return sinks.publish_snapshot(spark, merged, job_root(spark, "training_data"), sinks.new_version())
 
 
 APPEND_TRAINING_DATA_SQL = f"""WITH {TXNS_SQL}, v AS (

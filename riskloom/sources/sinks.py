@@ -8,6 +8,7 @@ half-written snapshot and a failed write leaves the previous one current.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,17 +71,34 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, version: str
     """Write ``df`` as version ``version`` under ``root`` and commit it; returns the committed rows."""
     data = f"{root}/{version}"
     df.write.mode("errorifexists").parquet(data)
-    fs, _, jvm = _fs(spark, root)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMIT_DIR}/{version}")
-    fs.create(marker, False).close()
+    commit_version(spark, root, version)
     return spark.read.parquet(data)
 
 
+def new_version() -> str:
+    """A version name that sorts after all earlier ones."""
+    return f"v{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+
+
+def commit_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make what was written to ``root/version`` visible to readers; the name that sorts last is the newest."""
+    fs, _, jvm = _fs(spark, root)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMIT_DIR}/{version}"), False).close()
+
+
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version under ``root``; None when there is none."""
+    fs, _, jvm = _fs(spark, root)
+    commits = jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMIT_DIR}")
+    if not fs.exists(commits):
+        return None
+    versions = [m.getPath().getName() for m in fs.listStatus(commits)]
+    return f"{root}/{max(versions)}" if versions else None
+
+
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed version under ``root``."""
-    fs, _, jvm = _fs(spark, root)
-    markers = fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMIT_DIR}"))
-    versions = sorted(m.getPath().getName() for m in markers)
-    if not versions:
+    newest = newest_version(spark, root)
+    if newest is None:
         raise FileNotFoundError(f"no committed snapshot under {root}")
-    return spark.read.parquet(f"{root}/{versions[-1]}")
+    return spark.read.parquet(newest)

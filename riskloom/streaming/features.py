@@ -1,121 +1,51 @@
 """Per-customer history features on the live request stream.
 
-Streams support neither ``lag`` nor range frames, so the features are kept
-in per-customer state with ``applyInPandasWithState``:
-
-* new rows of a customer wait in the state until the event-time watermark
-  has passed them, so a row that arrives late but within the lateness limit
-  still lands in its place in (event_time, transaction_id) order;
-* rows behind the watermark are emitted in order, each with features from
-  the customer's earlier rows: device change, counts over the last day and
-  week, seconds since the previous row and the 7-day mean amount;
-* the state keeps only the rows of the last seven days (and the last row).
-
-When the input is exhausted, a flush appends a far-future control row to
-the job's own control folder; the watermark then passes every waiting row
-and the event-time timeouts emit them.
+A request that arrives late changes the features of the customer's later
+requests, so a row's features are only final for what has arrived so far.
+Each micro-batch therefore recomputes the rows it can change: those of its
+customers from the earliest new request on. It reads the customers' history
+from the stored requests and uses the look-back operators of the batch jobs,
+which split a busy customer by day. The newest version of a row counts.
+
+The stored requests and the stream's checkpoint are the whole state. Nothing
+waits for a watermark, so every request has its row as soon as its batch ends.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
-
-DAY_US = 86_400_000_000
-WEEK_US = 7 * DAY_US
-
-OUTPUT_SCHEMA = (
-    "transaction_id long, customer_id long, event_time timestamp, is_new_device int, txns_last_1d long, "
-    "txns_last_7d long, seconds_since_last long, avg_amount_7d double"
-)
-STATE_SCHEMA = "pending string, history string"
-CONTROL_SCHEMA = "transaction_id long, customer_id long, event_time timestamp, transaction_amount double, device_id string"
-FAR_FUTURE = "2200-01-01 00:00:00"
-# Any watermark at or after this shows that the far-future control row has been seen.
-FLUSH_WATERMARK_PREFIX = "2199"
-
-
-def _features_for(rows: list[dict], history: list[dict]) -> tuple[list[dict], list[dict]]:
-    """Emit ``rows`` (already in order) against ``history``; return output rows and the trimmed history."""
-    out = []
-    for r in rows:
-        prev = history[-1] if history else None
-        t = r["t"]
-        day = [h for h in history if h["t"] > t - DAY_US]
-        week = [h for h in history if h["t"] > t - WEEK_US]
-        amounts = [h["a"] for h in week if h["a"] is not None]
-        out.append(
-            {
-                "transaction_id": r["id"],
-                "customer_id": r["c"],
-                "event_time": pd.Timestamp(t, unit="us"),
-                "is_new_device": 1 if prev is None or prev["d"] != r["d"] else 0,
-                "txns_last_1d": len(day),
-                "txns_last_7d": len(week),
-                "seconds_since_last": None if prev is None else (t - prev["t"]) // 1_000_000,
-                "avg_amount_7d": (sum(amounts) / len(amounts)) if amounts else None,
-            }
-        )
-        history = [h for h in history if h["t"] > t - WEEK_US] + [r]
-    return out, history
-
-
-def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        pending_json, history_json = state.get
-        pending, history = json.loads(pending_json), json.loads(history_json)
-    else:
-        pending, history = [], []
-    for pdf in batches:
-        for rec in pdf.itertuples(index=False):
-            if pd.isna(rec.customer_id):
-                continue
-            amount = None if pd.isna(rec.transaction_amount) else float(rec.transaction_amount)
-            device = None if rec.device_id is None or (isinstance(rec.device_id, float) and pd.isna(rec.device_id)) else rec.device_id
-            pending.append(
-                {"t": int(pd.Timestamp(rec.event_time).value // 1000), "id": int(rec.transaction_id), "c": int(rec.customer_id), "a": amount, "d": device}
-            )
-    if state.hasTimedOut:
-        ready, rest = pending, []
-    else:
-        mark = state.getCurrentWatermarkMs() * 1000
-        ready = [p for p in pending if p["t"] < mark]
-        rest = [p for p in pending if p["t"] >= mark]
-    ready.sort(key=lambda p: (p["t"], p["id"]))
-    out, history = _features_for(ready, history)
-    if rest or history:
-        state.update((json.dumps(rest), json.dumps(history)))
-        if rest:
-            state.setTimeoutTimestamp(min(p["t"] for p in rest) // 1000 + 1)
-    else:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out)
-
-
-def features_stream(requests: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Per-customer features of a stream of ingested requests (one row per transaction)."""
-    rows = requests.select("transaction_id", "customer_id", "event_time", "transaction_amount", "device_id")
-    return (
-        rows.withWatermark("event_time", delay)
-        .groupBy("customer_id")
-        .applyInPandasWithState(_step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout")
-        .where(F.col("customer_id").isNotNull())
-    )
 
+from riskloom.operators import features as FE
 
-def control_stream(spark: SparkSession, control_dir: str) -> DataFrame:
-    return spark.readStream.schema(CONTROL_SCHEMA).option("recursiveFileLookup", "true").parquet(control_dir)
+COLUMNS = ["transaction_id", "customer_id", "event_time", "transaction_amount", "device_id"]
 
 
-def write_control(spark: SparkSession, control_dir: str, name: str) -> None:
-    """One far-future control row without a customer: it only moves the watermark."""
-    row = spark.createDataFrame([(None, None, None, None, None)], CONTROL_SCHEMA).withColumn(
-        "event_time", F.to_timestamp(F.lit(FAR_FUTURE))
+def history_features(requests: DataFrame) -> DataFrame:
+    """Device change, counts over a day and a week, seconds since the last request and 7-day mean amount of each row."""
+    t = requests.select(
+        "transaction_id",
+        "customer_id",
+        F.col("event_time").alias("timestamp"),
+        F.col("transaction_amount").alias("amount"),
+        "device_id",
+        F.lit(None).cast("string").alias("location"),
+        F.lit(None).cast("string").alias("merchant_id"),
     )
-    row.coalesce(1).write.mode("errorifexists").parquet(f"{control_dir}/{name}")
+    parts = [
+        FE.sequence_changes(t).select("transaction_id", "is_new_device"),
+        FE.rolling_counts(t, {"txns_last_1d": 1, "txns_last_7d": 7}).drop("customer_id"),
+        FE.time_since_last(t).select("transaction_id", "seconds_since_last"),
+        FE.trailing_stats(t).select("transaction_id", "avg_amount_7d"),
+    ]
+    out = requests.select("transaction_id", "customer_id", "event_time")
+    for part in parts:
+        out = out.join(part, "transaction_id")
+    return out
+
+
+def changed_features(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Features of every stored row that the new rows in ``batch`` can change, their own included."""
+    since = batch.groupBy("customer_id").agg(F.min("event_time").alias("_since"))
+    rows = stored.select(*COLUMNS).join(since, "customer_id").persist()
+    return history_features(rows).join(rows.where(F.col("event_time") >= F.col("_since")).select("transaction_id"), "transaction_id", "left_semi")

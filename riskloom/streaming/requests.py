@@ -4,10 +4,9 @@ Requests land as Parquet files (``request_id, received_at, payload``) in a
 landing folder, in arrival order. The jobs:
 
 * ``ingest``: parse and validate each payload (the batch parser, a pure
-  projection), set malformed ones aside with a reason, and drop
-  redeliveries with ``dropDuplicatesWithinWatermark`` on the transaction id
-  behind an event-time watermark (rows later than the lateness limit are
-  dropped from the live path).
+  projection), set malformed ones aside with a reason, and keep the first
+  delivery of each transaction, within a micro-batch and against the
+  requests stored before it. Late requests are kept too.
 * ``score``: enrich each request from stored per-customer features (a
   stream-static join, never the request's own batch), apply a fitted
   preprocessing and model, and add risk level and decision.
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import decision, risk_level
-from riskloom.sources.tables import PARSED_COLUMNS, REQUESTS_SCHEMA, latest_per_key, parse_requests
+from riskloom.sources.tables import REQUESTS_SCHEMA, latest_per_key, parse_requests
 
 INGEST_COLUMNS = [
     "transaction_id",
@@ -53,15 +52,25 @@ def request_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     )
 
 
-def ingest(raw: DataFrame, delay: str = "3 days") -> tuple[DataFrame, DataFrame]:
-    """(valid, de-duplicated requests; quarantined requests with a reason)."""
+def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid requests, redeliveries included; quarantined requests with a reason)."""
     parsed = parse_requests(raw)
     bad = parsed.where(F.col("reject_reason").isNotNull()).select(
         "request_id", "received_at", "payload", F.col("reject_reason").alias("reason")
     )
-    valid = parsed.where(F.col("reject_reason").isNull()).select(*PARSED_COLUMNS)
-    deduped = valid.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["transaction_id"])
-    return deduped.select(*INGEST_COLUMNS), bad
+    return parsed.where(F.col("reject_reason").isNull()).select(*INGEST_COLUMNS), bad
+
+
+def first_deliveries(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The earliest received row of each transaction in ``batch`` that isn't among the ``stored`` ones.
+
+    A redelivery repeats the event time, so only stored rows from the batch's
+    earliest event time on are read.
+    """
+    first = latest_per_key(batch, "transaction_id", [F.col("received_at").asc(), F.col("request_id").asc()])
+    start = batch.agg(F.min(F.unix_micros("event_time"))).collect()[0][0]  # one number
+    known = stored.where(F.col("event_time") >= F.timestamp_micros(F.lit(start).cast("long"))).select("transaction_id")
+    return first.join(known, "transaction_id", "left_anti").select(*INGEST_COLUMNS)
 
 
 def score(requests: DataFrame, customer_features: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -135,8 +144,15 @@ def file_sink(
     return w.start()
 
 
-def versioned_batches(df: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Write each micro-batch of an updating aggregate to ``path/batch=<id>``; a replayed batch that already committed is skipped."""
+def versioned_batches(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    change: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
+    mode: str = "update",
+):
+    """Write each micro-batch, as ``change`` returns it, to ``path/batch=<id>``; a replayed batch that already committed is skipped."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{path}/batch={batch_id}"
@@ -145,9 +161,9 @@ def versioned_batches(df: DataFrame, path: str, checkpoint: str, available_now:
         fs = jvm.org.apache.hadoop.fs.Path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")):
             return
-        batch.write.mode("append").parquet(target)
+        change(batch, batch_id).write.mode("append").parquet(target)
 
-    w = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update")
+    w = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode(mode)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
