@@ -1,12 +1,14 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Each page is reduced to an outline: its
-block elements, with runs of alike neighbours as one node. The outlines of a
-host are aligned with its most common one by simple tree matching. A node whose
-text stays the same on nearly all pages belongs to the template; one whose text
-varies is a slot for content. Elements that say what they are (``nav``,
-``footer``, ``class="ad"``) are template on every page, also on a host with a
-single page, and an ``article`` or ``main`` element confines the content to it.
+Pages of one host share a template. A block whose text stands at the same place
+on several pages may belong to it. Each page is reduced to an outline in which
+such blocks are nodes of their own, and what varies between two of them is one
+node for each tag. The outlines of a host are aligned with its most common one
+by simple tree matching. A block that is the same on nearly all pages that have
+its node is template; what varies is content. Elements that say what they are
+(``nav``, ``footer``, ``class="ad"``) are template on every page, also on a host
+with a single page, and an ``article`` or ``main`` element confines the content
+to it.
 """
 
 from __future__ import annotations
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 from riskloom.llm.common import table, written
 from riskloom.operators.joins import broadcast_if_small
 
-# Distinct pages a host needs before its constant nodes count as template, and the share of them that must agree.
-PAGES, AGREE = 10, 0.9
+# Distinct pages that must show a block before it counts as template, and the share of those with its node that must agree.
+PAGES, AGREE = 3, 0.9
+# Outlines deeper than this are compared down to it.
+DEPTH = 60
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -119,93 +123,102 @@ def content_roots(root: Node) -> list[Node]:
     return found or [root]
 
 
-Outline = tuple  # (tag, outline of each child or run of alike children)
+Outline = tuple  # (label, outline of each child); the label is a tag, with the key of the block if it may be template
 
 
-def outline(roots: list[Node]) -> tuple[Outline, list[list[str]]]:
-    """The outline of the content and the texts of each of its nodes, in page order.
+def _hash(text: str) -> str:
+    import xxhash
+
+    return xxhash.xxh3_64_hexdigest(text.encode("utf-8", "replace"))
+
+
+def blocks(roots: list[Node]) -> list[tuple[int, str, str | None]]:
+    """Number of the parent, tag and key of each element of the content, in page order.
 
-    Every element learns its node's number (``at``). Recursion is avoided, so
-    depth doesn't matter.
+    The key stands for the element's own text and the tags that lead to it; an
+    element without text has none. Every element learns its number (``at``).
     """
-    shape: list = ["#content"]
-    texts: list[list[str]] = [[]]
-    shapes = [shape]
+    found: list[tuple[int, str, str | None]] = [(-1, "#content", None)]
+    places = [""]
     todo = [(0, r) for r in reversed(roots)]
-    last: dict[int, tuple[str, int]] = {}
     while todo:
         above, node = todo.pop()
-        tag = node.tag
-        if last.get(above, ("", 0))[0] == tag:
-            node.at = last[above][1]
-        else:
-            node.at = len(texts)
-            texts.append([])
-            shapes.append([tag])
-            shapes[above].append(shapes[-1])
-            last[above] = tag, node.at
-        texts[node.at] += [p for p in node.parts if isinstance(p, str)]
+        node.at = len(found)
+        places.append(_hash(f"{places[above]} {node.tag}"))
+        text = squeezed([p for p in node.parts if isinstance(p, str)])
+        found.append((above, node.tag, _hash(f"{places[-1]} {text}") if text else None))
         todo += [(node.at, p) for p in reversed(node.parts) if isinstance(p, Node) and not is_chrome(p, True)]
-    return _frozen(shape), texts
+    return found
 
 
-def _frozen(shape: list, depth: int = 0) -> Outline:
-    # Outlines deeper than this are compared down to it.
-    return (shape[0], *(_frozen(s, depth + 1) for s in shape[1:])) if depth < 60 else (shape[0],)
+def outline(nodes: list[tuple[int, str, str | None]]) -> Outline:
+    """The outline of a page from parent, tag and key of its elements; only blocks that may be template have a key here.
 
+    Such a block is one node, however often its parent repeats it. Other
+    children vary together: those of one tag are one node up to the next block with a key.
+    """
+    shapes: list[list] = []
+    known: list[dict[str, int]] = []
+    at: list[int] = []
+    for above, tag, key in nodes:
+        label = tag if key is None else f"{tag} {key}"
+        siblings = known[at[above]] if above >= 0 else {}
+        if label not in siblings:
+            if key is not None:
+                for old in [k for k in siblings if " " not in k]:
+                    del siblings[old]
+            siblings[label] = len(shapes)
+            shapes.append([label])
+            known.append({})
+            if above >= 0:
+                shapes[at[above]].append(shapes[-1])
+        at.append(siblings[label])
+    return _frozen(shapes[0])
 
-def numbered(shape: Outline) -> dict[tuple[int, ...], int]:
-    """Number of each node by its path, in page order."""
-    out: dict[tuple[int, ...], int] = {}
 
-    def walk(node: Outline, path: tuple[int, ...]) -> None:
-        out[path] = len(out)
-        for i, child in enumerate(node[1:]):
-            walk(child, (*path, i))
+def _frozen(shape: list, depth: int = 0) -> Outline:
+    return (shape[0], *(_frozen(s, depth + 1) for s in shape[1:])) if depth < DEPTH else (shape[0],)
 
-    walk(shape, ())
-    return out
 
+def match(a: Outline, b: Outline, known: dict | None = None) -> tuple[float, tuple]:
+    """Simple tree matching: size of the largest common tree that keeps levels and order, and its pairs of labels.
 
-def match(a: Outline, b: Outline, known: dict | None = None) -> tuple[int, tuple]:
-    """Simple tree matching: size of the largest common tree that keeps levels and order, and its pairs of paths."""
+    Nodes match by their tags; a pair whose blocks differ counts half.
+    """
     known = {} if known is None else known
-    if a[0] != b[0]:
+    if a[0].split(" ")[0] != b[0].split(" ")[0]:
         return 0, ()
-    if (a, b) in known:
-        return known[a, b]
+    if (id(a), id(b)) in known:
+        return known[id(a), id(b)]
     m, n = len(a) - 1, len(b) - 1
-    best: list[list[tuple[int, tuple]]] = [[(0, ())] * (n + 1) for _ in range(m + 1)]
+    best = [[0.0] * (n + 1) for _ in range(m + 1)]
     for i in range(1, m + 1):
         for j in range(1, n + 1):
-            size, pairs = match(a[i], b[j], known)
-            options = [best[i - 1][j], best[i][j - 1]]
-            if size:
-                before = best[i - 1][j - 1]
-                options.append((before[0] + size, (*before[1], *(((i - 1, *p), (j - 1, *q)) for p, q in pairs))))
-            best[i][j] = max(options, key=lambda o: o[0])
-    known[a, b] = best[m][n][0] + 1, (((), ()), *best[m][n][1])
-    return known[a, b]
+            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + match(a[i], b[j], known)[0])
+    pairs, i, j = [(a[0], b[0])], m, n
+    while i and j:
+        if best[i][j] == best[i - 1][j]:
+            i -= 1
+        elif best[i][j] == best[i][j - 1]:
+            j -= 1
+        else:
+            pairs += match(a[i], b[j], known)[1]
+            i, j = i - 1, j - 1
+    known[id(a), id(b)] = best[m][n] + (1 if a[0] == b[0] else 0.5), tuple(pairs)
+    return known[id(a), id(b)]
 
 
 def squeezed(parts: list[str]) -> str:
     return " ".join(entities.unescape("".join(parts)).split())
 
 
-def _key(shape: Outline) -> int:
-    import xxhash
-
-    return xxhash.xxh3_64_intdigest(repr(shape)) - 2**63
-
-
-def main_text(page: str | None, template: dict[int, set[int]]) -> str:
-    """The content of a page. ``template`` names nodes to leave out, by outline."""
+def main_text(page: str | None, template: set[str]) -> str:
+    """The content of a page without the blocks whose keys are in ``template``."""
     if not page:
         return ""
     roots = content_roots(parse(page))
-    shape, _ = outline(roots)
-    skip = template.get(_key(shape), ()) if template else ()
-    blocks: list[str] = []
+    skip = {i for i, (_, _, key) in enumerate(blocks(roots)) if key in template}
+    out: list[str] = []
     todo: list[Node | str] = list(reversed(roots))
     run: list[str] = []
     while todo:
@@ -213,13 +226,13 @@ def main_text(page: str | None, template: dict[int, set[int]]) -> str:
         if isinstance(part, str):
             run.append(part)
             continue
-        blocks.append(squeezed(run))
+        out.append(squeezed(run))
         run = []
         if part.tag == "#end" or part.at < 0:
             continue
         todo.append(Node("#end"))
         todo += [p for p in reversed(part.parts) if isinstance(p, Node) or part.at not in skip]
-    return " ".join(b for b in [*blocks, squeezed(run)] if b)
+    return " ".join(b for b in [*out, squeezed(run)] if b)
 
 
 def host(url: Column) -> Column:
@@ -228,52 +241,46 @@ def host(url: Column) -> Column:
 
 
 def induce(pages: DataFrame) -> DataFrame:
-    """``host, template`` for the hosts with template nodes inside their content.
+    """``host, template`` for the hosts with template blocks inside their content.
 
     ``pages`` has ``host`` and ``html``; all of them count, copies of a page
-    once. ``template`` lists outlines with the numbers of such nodes.
+    once. ``template`` lists the keys of such blocks.
     """
 
     def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import xxhash
-
         for rows in batches:
             out = []
             for name, page in zip(rows.host, rows.html):
                 if page:
-                    shape, texts = outline(content_roots(parse(page)))
-                    texts = [squeezed(t) for t in texts]
-                    whole = xxhash.xxh3_64_intdigest("\n".join(texts)) - 2**63
-                    out += [(name, repr(shape), whole, i, xxhash.xxh3_64_intdigest(t) - 2**63) for i, t in enumerate(texts) if t]
-            yield pd.DataFrame(out, columns=["host", "outline", "page", "node", "text"])
+                    nodes = blocks(content_roots(parse(page)))
+                    out.append((name, _hash(repr(nodes)), [{"above": a, "tag": t, "key": k} for a, t, k in nodes]))
+            yield pd.DataFrame(out, columns=["host", "page", "nodes"])
 
-    seen = pages.select("host", "html").mapInPandas(survey, "host string, outline string, page long, node int, text long").distinct()
-    counts = seen.groupBy("host", "outline", "node", "text").count().groupBy("host", "outline", "node").agg(F.sum("count").alias("pages"), F.max(F.struct("count", "text")).alias("top"))
+    @F.pandas_udf("string")
+    def outlined(pages: pd.Series) -> pd.Series:
+        return pd.Series([repr(outline([(n["above"], n["tag"], n["shared"]) for n in nodes])) for nodes in pages], dtype=object)
 
-    def wrap(rows: pd.DataFrame) -> pd.DataFrame:
+    @F.pandas_udf("array<struct<block: string, same: boolean>>")
+    def aligned(outlines: pd.Series, commons: pd.Series) -> pd.Series:
         import ast
 
-        sizes = rows.groupby("outline").pages.max().sort_index()
-        common = ast.literal_eval(sizes.idxmax())
-        votes: dict[tuple, dict[int, int]] = {}
-        totals: dict[tuple, int] = {}
-        aligned = {}
-        for text in sizes.index:
-            shape = ast.literal_eval(text)
-            pairs = {a: b for a, b in match(shape, common)[1]}
-            aligned[text] = {i: pairs.get(p) for p, i in numbered(shape).items()}
-        for r in rows.itertuples():
-            place = aligned[r.outline].get(r.node)
-            if place is not None:
-                votes.setdefault(place, {}).setdefault(r.top["text"], 0)
-                votes[place][r.top["text"]] += r.top["count"]
-                totals[place] = totals.get(place, 0) + r.pages
-        fixed = {p for p, n in totals.items() if n >= PAGES and max(votes[p].values()) >= AGREE * n}
-        out = [(_key(ast.literal_eval(t)), sorted(i for i, p in nodes.items() if p in fixed)) for t, nodes in aligned.items()]
-        out = [{"outline": k, "nodes": n} for k, n in out if n]
-        return pd.DataFrame({"host": [rows.host.iloc[0]], "template": [out]}).head(min(1, len(out)))
-
-    return counts.groupBy("host").applyInPandas(wrap, "host string, template array<struct<outline: long, nodes: array<int>>>")
+        pairs = (match(ast.literal_eval(a), ast.literal_eval(b))[1] for a, b in zip(outlines, commons))
+        return pd.Series([[{"block": b, "same": a == b} for a, b in found if " " in b] for found in pairs], dtype=object)
+
+    nodes = "array<struct<above: int, tag: string, key: string>>"
+    seen = written(pages.select("host", "html").mapInPandas(survey, f"host string, page string, nodes {nodes}").dropDuplicates(["host", "page"]), "page_blocks")
+    keys = seen.select("host", F.explode(F.array_distinct("nodes.key")).alias("key")).where("key IS NOT NULL")
+    shared = keys.groupBy("host", "key").count().where(F.col("count") >= PAGES).select("host", "key", F.col("key").alias("shared"))
+    # Hosts without such a block have no template.
+    some = seen.join(broadcast_if_small(shared.select("host").distinct()), "host", "left_semi")
+    flat = some.select("host", "page", F.posexplode("nodes").alias("at", "n")).select("host", "page", "at", "n.*").join(broadcast_if_small(shared), ["host", "key"], "left")
+    whole = flat.groupBy("host", "page").agg(F.array_sort(F.collect_list(F.struct("at", "above", "tag", "shared"))).alias("nodes"))
+    outlines = written(whole.select("host", outlined("nodes").alias("outline")).groupBy("host", "outline").agg(F.count("*").alias("pages")), "page_outlines")
+    common = outlines.groupBy("host").agg(F.max(F.struct("pages", "outline"))["outline"].alias("common"))
+    votes = outlines.join(broadcast_if_small(common), "host").select("host", "pages", F.explode(aligned("outline", "common")).alias("v"))
+    votes = votes.groupBy("host", "v.block").agg(F.sum("pages").alias("all"), F.sum(F.when(F.col("v.same"), F.col("pages")).otherwise(0)).alias("same"))
+    fixed = votes.where((F.col("same") >= PAGES) & (F.col("same") >= AGREE * F.col("all")))
+    return fixed.groupBy("host").agg(F.collect_set(F.substring_index("block", " ", -1)).alias("template"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -290,8 +297,7 @@ def extract(pages: DataFrame) -> DataFrame:
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for html, template in batches:
-            known = [{} if t is None else {r["outline"]: set(r["nodes"]) for r in t} for t in template]
-            yield pd.Series([main_text(h, t) for h, t in zip(html, known)], dtype=object)
+            yield pd.Series([main_text(h, set() if t is None else set(t)) for h, t in zip(html, template)], dtype=object)
 
     return pages.join(broadcast_if_small(templates), "host", "left").select("page_id", "url", text("html", "template").alias("text"))
 

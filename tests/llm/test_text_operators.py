@@ -174,10 +174,19 @@ def test_main_text_keeps_the_article(spark):
     rows = [(i, f"http://h.example.com/{i}", page.format(i)) for i in range(12)]
     rows += [(50, None, None), (51, "bad", ""), (52, "http://x/", "<p>plain <script>var a = '</p>'</script>text"), (53, "http://x/", "<div>" * 3000 + "deep")]
     got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got[3] == "T3 One & two 3 Share this"
+    assert got[3] == "T3 One & two 3"
     assert (got[50], got[51], got[52], got[53]) == ("", "", "plain text", "deep")
 
 
+def test_main_text_drops_what_pages_share(spark):
+    page = "<body><div>Home News</div><h1>Title {0}</h1>{1}<p>Share this<div>About us</div>"
+    rows = [(i, f"http://few.example.com/{i}", page.format(i, "".join(f"<p>Part {k} of {i}" for k in range(i + 1)))) for i in range(4)]
+    rows += [(10 + i, f"http://two.example.com/{i}", page.format(i, "")) for i in range(2)]
+    got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(4)] == [" ".join([f"Title {i}", *(f"Part {k} of {i}" for k in range(i + 1))]) for i in range(4)]
+    assert got[10] == "Home News Title 0 Share this About us"
+
+
 def test_tree_matching():
     a = ("body", ("div", ("p",)), ("ul",), ("div",))
     b = ("body", ("div", ("p",), ("a",)), ("div",))
