@@ -11,13 +11,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +28,8 @@ from riskloom.operators import evaluation as EV
 
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
-# Labelled rows that models are fitted on. Every value among them has its own one-hot slot, and tree
-# learners keep a dense array of all slots for each row, so this bounds both sides of that table.
+# Labelled rows that classifiers are fitted on. Tree learners keep a dense array for each row, of the
+# one-hot slots that occur among these rows, so this bounds both sides of that table.
 FIT_ROWS = 4000
 
 
@@ -89,18 +92,33 @@ def default_candidates(seed: int = 42, trees: int = 200, rounds: int = 300) -> l
     ]
 
 
-def fit_candidate(c: Candidate, train: DataFrame):
+def fit_on_used_slots(estimator, train: DataFrame) -> PipelineModel:
+    """``estimator`` fitted on the slots of ``features`` that aren't zero throughout ``train``.
+
+    A slot that is always zero teaches nothing, so leaving it out changes no
+    prediction. ``train`` has about ``FIT_ROWS`` rows.
+    """
+    vectors = [r["features"] for r in train.select("features").collect()]  # bounded by FIT_ROWS
+    used = sorted({int(i) for v in vectors for i in (v.indices if isinstance(v, SparseVector) else range(len(v)))}) or [0]
+    slicer = VectorSlicer(inputCol="features", outputCol="used_features", indices=used)
+    return PipelineModel([slicer, estimator.setFeaturesCol("used_features").setLabelCol("label").fit(slicer.transform(train))])
+
+
+def used_slots(model: PipelineModel) -> list[int]:
+    """Slots of ``features`` that the classifier reads, in the order of its weights."""
+    return model.stages[0].getIndices()
+
+
+def fit_candidate(c: Candidate, train: DataFrame) -> PipelineModel:
     total_w = train.agg(F.sum(c.weight_col)).collect()[0][0] or 1.0  # one number
-    est = c.build(total_w)
-    est = est.setFeaturesCol("features").setLabelCol("label")
-    return est.fit(train)
+    return fit_on_used_slots(c.build(total_w), train)
 
 
 def score(model, df: DataFrame) -> DataFrame:
     """Adds ``score`` (fraud probability) and ``predicted`` (score above 0.5)."""
     out = model.transform(df)
     out = out.withColumn("score", vector_to_array("probability")[1])
-    return out.withColumn("predicted", (F.col("score") > 0.5).cast("int")).drop("rawPrediction", "probability", "prediction")
+    return out.withColumn("predicted", (F.col("score") > 0.5).cast("int")).drop("used_features", "rawPrediction", "probability", "prediction")
 
 
 def metric_rows(scored: DataFrame, groups: list[str] | None = None) -> DataFrame:

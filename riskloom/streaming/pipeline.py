@@ -42,10 +42,10 @@ def fit_scorer(spark: SparkSession, data_dir: str, path: str, history_cutoff: st
     """Fit preprocessing and a class-weighted forest on the history; save them and the customer features under ``path``."""
     t = transactions(spark, data_dir)
     history = t.where(F.col("timestamp") < F.to_timestamp(F.lit(history_cutoff)))
-    cols = model_columns(history)
-    train = weighted_fit_rows(cols)
-    pre = fit_preprocess(train)
-    feats = pre.transform(train).select("features", F.col("is_fraud").cast("double").alias("label"), "weight", "booster_weight")
+    cols = sinks.stored(model_columns(history), "model_columns")
+    fitted = weighted_fit_rows(cols)
+    pre = fit_preprocess(cols)
+    feats = sinks.stored(pre.transform(fitted).select("features", F.col("is_fraud").cast("double").alias("label"), "weight", "booster_weight"), "fit_features")
     model = M.fit_candidate(M.default_candidates()[0], feats)
     save_bundle(spark, path, pre, model, cols.schema.json(), {"history_cutoff": history_cutoff})
     customers = history.groupBy("customer_id").agg(

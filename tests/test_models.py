@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from riskloom.operators import models
 from riskloom.operators.encoding import PreprocessModel, fit_preprocess, model_columns
 from riskloom.plans import analysis, modeling
 from riskloom.plans.common import txns
@@ -40,6 +41,17 @@ def test_preprocessing_round_trip(spark):
     assert all(len(v[1]) <= 4 for v in a.values())
 
 
+def test_preprocessing_learns_from_all_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(models, "FIT_ROWS", 100)
+    cols = model_columns(txns(spark, _small()))
+    train, test = cols.where("transaction_id % 5 > 0"), cols.where("transaction_id % 5 = 0")
+    tree = [c for c in models.default_candidates() if c.name == "decision_tree"]
+    _, pre, _, _, _ = modeling.train_compare_select(train, test, tree)
+    assert pre.block_sizes == [train.select(c).distinct().where(F.col(c).isNotNull()).count() for c in pre.categoricals]
+    mean = train.agg(F.avg("hour_of_day")).first()[0]
+    assert abs(pre.means[pre.numerics.index("hour_of_day")] - mean) < 1e-9
+
+
 def test_batch_scores_are_probabilities_with_consistent_levels(spark):
     rows = modeling.score_transactions_batch(spark, _small()).collect()
     assert rows
