@@ -18,8 +18,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    """One document of each group of near duplicates, which share four fifths of their word runs or more."""
+    return without_near_duplicates(docs, percent=80)
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,9 +30,11 @@ from riskloom.llm.components import components
 from riskloom.operators.joins import broadcast_if_small
 
 WORDS = 5
+# Shared part of the union, in percent, from which texts are similar unless a caller says otherwise.
 PERCENT = 85
-SIZE, ROWS = 150, 6
-BANDS = SIZE // ROWS
+SIZE = 150
+# Share of links between texts that are just similar enough which the bands may miss.
+MISSED = 1e-5
 HUBS = 3
 # Similar texts agree in fewer places of the sketch than this once in several thousand pairs.
 SLACK = 0.11
@@ -40,6 +42,11 @@ BLOCK, CHUNK = 100, 8192
 _MIX, _WEIGHTS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
 
 
+def band_rows(percent: int) -> int:
+    """Places in a band: the most for which texts of this similarity still meet, but for a share of ``MISSED``."""
+    return max(r for r in range(1, SIZE + 1) if SIZE % r == 0 and (r == 1 or (1 - (percent / 100) ** r) ** (SIZE // r) <= MISSED))
+
+
 def _mixed(x: np.ndarray, seed: int) -> np.ndarray:
     x = x + np.uint64((seed * _MIX + 1) & (2**64 - 1))
     x = (x ^ (x >> np.uint64(30))) * np.uint64(_WEIGHTS[0])
@@ -82,8 +89,8 @@ def sketch(items: np.ndarray) -> np.ndarray:
     return places
 
 
-def _sketched(text: Column) -> Column:
-    """Hash of the words, size of the shingle set, bands, and a byte for each place of the sketch."""
+def _sketched(text: Column, width: int) -> Column:
+    """Hash of the words, size of the shingle set, bands of ``width`` places, and a byte for each place of the sketch."""
     names = "key binary, n_shingles long, bands array<long>, sketch binary"
 
     @F.pandas_udf(names)
@@ -99,14 +106,14 @@ def _sketched(text: Column) -> Column:
                     rows.append((None, 0, None, None))
                     continue
                 places = sketch(items)
-                bands = [xxhash.xxh3_64_intdigest(places[i : i + ROWS].tobytes(), i) - 2**63 for i in range(0, SIZE, ROWS)]
+                bands = [xxhash.xxh3_64_intdigest(places[i : i + width].tobytes(), i) - 2**63 for i in range(0, SIZE, width)]
                 rows.append((xxhash.xxh3_128_digest(b" ".join(words)), len(items), bands, _mixed(places, 0).astype(np.uint8).tobytes()))
             yield pd.DataFrame(rows, columns=["key", "n_shingles", "bands", "sketch"])
 
     return run(text)
 
 
-def _alike(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
+def _alike(a: Column, b: Column, size_a: Column, size_b: Column, percent: int) -> Column:
     """Whether two sketches can belong to similar texts."""
 
     @F.pandas_udf("boolean")
@@ -114,13 +121,13 @@ def _alike(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
         if not len(a):
             return pd.Series([], dtype=bool)
         x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, SIZE) for s in (a, b))
-        near = (x == y).mean(axis=1) >= PERCENT / 100 - SLACK
-        return pd.Series(near & (100 * np.minimum(n, m) >= PERCENT * np.maximum(n, m)))
+        near = (x == y).mean(axis=1) >= percent / 100 - SLACK
+        return pd.Series(near & (100 * np.minimum(n, m) >= percent * np.maximum(n, m)))
 
     return run(a, b, size_a, size_b)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
     @F.pandas_udf("boolean")
@@ -131,7 +138,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 last, x = s, shingles(split_words(s))
             y = shingles(split_words(t))
             both = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * both >= PERCENT * (len(x) + len(y) - both))
+            found.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(found, dtype=bool)
 
     left, right = (texts.select(F.col("key").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
@@ -153,7 +160,7 @@ def shared_items(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) ->
     return out
 
 
-def _across(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _across(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between different parts of one bucket, compared on the full shingle sets.
 
     ``members`` names the part (``root``) of each text in a bucket. A bucket's
@@ -184,7 +191,7 @@ def _across(members: DataFrame, texts: DataFrame) -> DataFrame:
         size = np.array([len(x) for x in sets])
         _, part = np.unique(rows.root.to_numpy(), return_inverse=True)
         both = shared_items(sets, left, right)
-        i, j = np.nonzero((100 * both >= PERCENT * (size[left][:, None] + size[right] - both)) & (part[left][:, None] != part[right]))
+        i, j = np.nonzero((100 * both >= percent * (size[left][:, None] + size[right] - both)) & (part[left][:, None] != part[right]))
         _, one = np.unique(part[left[i]] * len(rows) + part[right[j]], return_index=True)
         key = rows.key.to_numpy()
         return pd.DataFrame({"a": key[left[i[one]]], "b": key[right[j[one]]]})
@@ -192,18 +199,18 @@ def _across(members: DataFrame, texts: DataFrame) -> DataFrame:
     return cells.join(texts, "key").groupBy("bucket", "i", "j").applyInPandas(links, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id, text_hash, n_shingles, component_id, group`` for each row of ``docs`` (``doc_id``, ``text``).
 
-    Texts are similar when their shingle sets share at least 85 percent of
-    their union. ``component_id`` is the smallest ``doc_id`` that similar
+    Texts are similar when their shingle sets share at least ``percent`` of
+    a hundred parts of their union. ``component_id`` is the smallest ``doc_id`` that similar
     texts lead to, the row's own included. A missing, empty or blank text has
     no shingles and stays alone, without a ``group``. Rows with equal words are one node, also if
     they repeat a ``doc_id`` or lack it; a group whose rows all lack it has no
     id. Other columns are not read.
     """
     docs = docs.select("doc_id", "text")
-    rows = written(docs.select("doc_id", F.xxhash64("text").alias("h"), _sketched(F.col("text")).alias("s")).select("doc_id", "h", "s.*"), "sketches")
+    rows = written(docs.select("doc_id", F.xxhash64("text").alias("h"), _sketched(F.col("text"), band_rows(percent)).alias("s")).select("doc_id", "h", "s.*"), "sketches")
     nodes = written(rows.where("n_shingles > 0").groupBy("key").agg(
         F.min(F.struct("h", "doc_id")).alias("from"), F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"), F.min("bands").alias("bands"), F.min("sketch").alias("sketch")
     ), "sketched_texts")
@@ -219,7 +226,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = members.select("key", F.explode("hubs").alias("hub")).where("key != hub")
     pairs = pairs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
     seen = [nodes.select(F.col("key").alias(k), F.col("sketch").alias(f"sketch_{k}"), F.col("n_shingles").alias(f"size_{k}")) for k in "ab"]
-    pairs = pairs.join(seen[0], "a").join(seen[1], "b").where(_alike(F.col("sketch_a"), F.col("sketch_b"), F.col("size_a"), F.col("size_b")))
+    pairs = pairs.join(seen[0], "a").join(seen[1], "b").where(_alike(F.col("sketch_a"), F.col("sketch_b"), F.col("size_a"), F.col("size_b"), percent))
     pairs = written(pairs.select("a", "b"), "similar_sketches")
 
     # Only texts that meet another in a bucket are moved.
@@ -227,11 +234,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.withColumn("hash", F.xxhash64("text")).join(broadcast_if_small(needed), (F.col("hash") == F.col("h")) & F.col("doc_id").eqNullSafe(F.col("id")))
     texts = written(texts.select("key", "text").dropDuplicates(["key"]), "compared_texts")
 
-    links = written(_confirmed(pairs, texts), "similar_texts")
+    links = written(_confirmed(pairs, texts, percent), "similar_texts")
     found = components(links)
     # In the smallest buckets every pair holds a hub.
     named = members.where(F.size("hubs") < F.col("n") - 1).join(found, members["key"] == found["node"], "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
-    found = components(links.unionByName(_across(named, texts)))
+    found = components(links.unionByName(_across(named, texts, percent)))
 
     first = nodes.select("key", "first").join(found, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("root", "key").alias("root"))
     least = first.groupBy("root").agg(F.min("first").alias("component"))
@@ -241,12 +248,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return out.select("doc_id", F.col("h").alias("text_hash"), "n_shingles", own.alias("component_id"), "group")
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row of each group of similar texts, the one with the smallest ``doc_id``, with all its columns.
 
     Rows without words all stay. Columns of ``docs`` named ``_near`` and ``_hash`` aren't allowed.
     """
-    rows = written(near_duplicates(docs).where("group IS NOT NULL").groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("copies")), "near_duplicates")
+    rows = written(near_duplicates(docs, percent).where("group IS NOT NULL").groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("copies")), "near_duplicates")
     first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash")).alias("first"))
     rows = rows.join(first, "group").select("doc_id", "text_hash", "copies", (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))).alias("stays"))
     marks = rows.where("not stays OR copies > 1").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.when(F.col("stays"), "again").otherwise("goes").alias("_near"))

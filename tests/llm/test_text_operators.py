@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskloom.llm import decontamination, html_text, languages, near_duplicates, personal_data, quality, secret_scan, sentencepiece, shards, token_counts
 
 WORDS = "river stone lamp cloud window paper garden silver market bridge winter candle forest signal harbor meadow thunder copper velvet anchor".split()
@@ -83,6 +84,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len(kept) == len({root[i] for i in range(len(rows)) if sets[i]}) + 3
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(55)]
+    near = [*words[:25], "other", *words[26:]]  # 46 of 56 runs of five words are shared
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(near))])
+    assert [r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()] == [1]
+    assert near_duplicates.without_near_duplicates(docs).count() == 2
+    assert (near_duplicates.band_rows(85), near_duplicates.band_rows(80)) == (6, 5)
+
+
 def test_benchmark_items_with_edits(spark):
     rng = random.Random(7)
     item = prose(rng, 25)
