@@ -1,11 +1,12 @@
-"""Cumulative sums in value order without a single-partition sort.
-
-``ordered_cumsum`` turns rows into one row per distinct (group, value) with
-the weights at that value and their running totals in ascending value
-order. Values are cut into slices at approximate quantiles of the distinct
-values; slice totals are small and give each slice its starting offset, and
-only the rows of one slice are ever sorted together. Exact ROC AUC, average
-precision and Kolmogorov-Smirnov statistics are built on it.
+"""Ranks and cumulative sums in value order without a single-partition sort.
+
+``in_slices`` puts rows in order and cuts them into slices of about
+``SLICE_ROWS`` rows, so there are more slices, and not larger ones, as a
+table grows. Slice totals are small and give each slice its starting offset,
+and only the rows of one slice are ever sorted together. ``ranked`` numbers
+rows this way, and ``ordered_cumsum`` gives running totals per distinct
+value. Exact ROC AUC, average precision and Kolmogorov-Smirnov statistics
+are built on it.
 """
 
 from __future__ import annotations
@@ -15,13 +16,45 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import checkpoint_dir
+
+SLICE_ROWS = 1_000_000
+
+
+def in_slices(df: DataFrame, order: Sequence[str | Column], slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """``df`` in order, with ``_slice`` (ascending) and ``_place`` within it.
+
+    The rows are checkpointed: a second use, or a task repeated after a lost
+    executor, then sees the same slices. Rows that tie in all of ``order``
+    share a slice.
+    """
+    checkpoint_dir(df.sparkSession)
+    slices = df.count() // slice_rows + 1
+    rows = df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.select("*", F.spark_partition_id().alias("_slice"), place.alias("_place")).checkpoint()
+
+
+def ranked(df: DataFrame, order: Sequence[str | Column], groups: Sequence[str] = (), name: str = "rank", slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """``df`` with each row's place, from 1, in ``order`` within its group; NULL is a group of its own."""
+    groups = list(groups)
+    rows = in_slices(df, [*groups, *order], slice_rows)
+    before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*groups, "_slice").agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
+    starts = starts.select(*groups, "_slice", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    r, s = rows.alias("r"), starts.alias("s")
+    same = F.col("r._slice") == F.col("s._slice")
+    for g in groups:
+        same &= F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}"))
+    return r.join(s, same).select(*[F.col(f"r.{c}") for c in df.columns], (F.col("_place") + F.col("_shift")).alias(name))
+
 
 def ordered_cumsum(
     df: DataFrame,
     value: str,
     weights: Mapping[str, Column],
     groups: Sequence[str] = (),
-    buckets: int = 256,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Columns: ``*groups, value, at_{w}, cum_{w}`` (cumulative up to and including the value)."""
     groups = list(groups)
@@ -29,22 +62,17 @@ def ordered_cumsum(
     per_value = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(
         *[F.sum(w).alias(f"at_{n}") for n, w in weights.items()]
     )
-    splits = [i / buckets for i in range(1, buckets)]
-    bounds = per_value.groupBy(*groups).agg(F.percentile_approx(F.col(value).cast("double"), splits, 10000).alias("_bounds"))
-    b = per_value.join(bounds, groups, "inner") if groups else per_value.crossJoin(bounds)
-    b = b.withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col(value).cast("double")))).drop("_bounds")
-    totals = b.groupBy(*groups, "_b").agg(*[F.sum(f"at_{n}").alias(f"_t_{n}") for n in names])
-    wb = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_b", *[F.coalesce(F.sum(f"_t_{n}").over(wb), F.lit(0)).alias(f"_o_{n}") for n in names])
-    j = b.join(offsets, groups + ["_b"], "inner")
-    wv = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    out = j.select(
+    rows = in_slices(per_value, [*groups, value], slice_rows).drop("_place")
+    totals = rows.groupBy(*groups, "_slice").agg(*[F.sum(f"at_{n}").alias(f"_t_{n}") for n in names])
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "_slice", *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in names])
+    upto = Window.partitionBy(*groups, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(offsets, [*groups, "_slice"]).select(
         *groups,
         value,
         *[F.col(f"at_{n}") for n in names],
-        *[(F.col(f"_o_{n}") + F.sum(f"at_{n}").over(wv)).alias(f"cum_{n}") for n in names],
+        *[(F.col(f"_o_{n}") + F.sum(f"at_{n}").over(upto)).alias(f"cum_{n}") for n in names],
     )
-    return out
 
 
 def ks_statistic(baseline: DataFrame, current: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
