@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import table, written
-from riskloom.llm.components import components
+from riskloom.llm.components import components, meetings
 from riskloom.operators.joins import broadcast_if_small
 
 WORDS = 5
@@ -163,25 +163,10 @@ def shared_items(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) ->
 def _across(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between different parts of one bucket, compared on the full shingle sets.
 
-    ``members`` names the part (``root``) of each text in a bucket. A bucket's
-    largest part is dealt out in blocks; all its other members meet every
-    block, in blocks of their own. Work grows with the members that are still
-    apart, not with the square of a large group. Of the links between the same
-    two parts within a block, one is returned.
+    ``members`` names the part (``root``) of each text in a bucket. Of the
+    links between the same two parts within a block, one is returned.
     """
-    sizes = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "root")).alias("top"), F.sum("count").alias("n"), F.count("*").alias("parts")
-    ).where("parts > 1")
-    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    deep = blocks(F.col("n") - F.col("top.count"))
-    sizes = sizes.select("bucket", F.col("top.root").alias("main"), F.greatest(blocks(F.col("top.count")), deep).alias("wide"), deep.alias("deep"))
-    here = F.xxhash64("key", "bucket")
-    spread = lambda n: F.pmod(here, n).cast("int")
-    cell = lambda i, j, side: F.struct(i.alias("i"), j.alias("j"), F.lit(side).alias("side"))
-    rows = F.transform(F.sequence(F.lit(0), F.col("wide") - 1), lambda j: cell(spread(F.col("deep")), j, 0))
-    columns = lambda width: F.transform(F.sequence(F.lit(0), F.col("deep") - 1), lambda i: cell(i, spread(F.col(width)), 1))
-    cells = F.when(F.col("root") == F.col("main"), columns("wide")).otherwise(F.concat(rows, columns("deep")))
-    cells = members.join(sizes, "bucket").select("bucket", "key", "root", F.explode(cells).alias("c")).select("bucket", "c.*", "key", "root")
+    cells = meetings(members.select("bucket", "key", "root"), BLOCK)
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         left, right = (np.flatnonzero(rows.side == side) for side in (0, 1))
