@@ -2,10 +2,10 @@
 
 Every row is a leaf. Rows of one group, in a given order, form a tree whose
 nodes have up to ``FAN`` children; the roots of all groups form one more tree.
-A level is built by a self-join: each node sends its digest to the computed
-places of its siblings, and the first node of every run then emits the parent.
-Going back down, each node adds its own siblings to the proof of its parent.
-The joins are on places, each of which holds one node, so no group is hot.
+A level is built by a self-join: each node computes the place of the first of
+its siblings, which gathers their digests and then emits the parent. Going
+back down, each run adds its siblings to the proof of its parent. The joins
+are on places with at most ``FAN`` nodes each, so no group is hot.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import table, written
+from riskloom.operators.joins import broadcast_if_small
 from riskloom.operators.ordered import ranked
 
 FAN = 8
@@ -32,43 +33,45 @@ def leaf(*fields: Column) -> Column:
     return digest(*sized)
 
 
-def _siblings(nodes: DataFrame) -> DataFrame:
-    """``nodes`` (``tree, place, digest, n``) with ``path``: the digests before and after each one within its run."""
-    run = F.col("place") - F.col("place") % FAN
-    others = F.filter(F.sequence(run, F.least(run + FAN, F.col("n")) - 1), lambda p: p != F.col("place"))
-    sent = nodes.select("tree", F.explode(others).alias("place"), F.struct(F.col("place").alias("at"), "digest").alias("sibling"))
-    found = nodes.join(sent, ["tree", "place"], "left").groupBy("tree", "place", "digest", "n").agg(F.array_sort(F.collect_list("sibling")).alias("siblings"))
-    side = lambda keep: F.array_join(F.transform(F.filter("siblings", keep), lambda s: s["digest"]), "")
-    return found.select(
-        "tree", "place", "digest", "n",
-        F.struct(side(lambda s: s["at"] < F.col("place")).alias("before"), side(lambda s: s["at"] > F.col("place")).alias("after")).alias("own"),
-    )
+def _runs(nodes: DataFrame) -> DataFrame:
+    """``tree, place, run, n`` for each parent of ``nodes`` (``tree, place, digest, n``); ``run`` holds its children's digests in order."""
+    slot = F.col("place") % FAN
+    siblings = nodes.where(slot > 0).select("tree", (F.col("place") - slot).alias("place"), F.struct(slot.alias("slot"), "digest").alias("sibling"))
+    found = nodes.where(slot == 0).join(siblings, ["tree", "place"], "left").groupBy("tree", "place", "digest", "n").agg(F.array_sort(F.collect_list("sibling")).alias("siblings"))
+    run = F.concat(F.array("digest"), F.transform("siblings", lambda s: s["digest"]))
+    return found.select("tree", (F.col("place") / FAN).cast("long").alias("place"), run.alias("run"), F.ceil(F.col("n") / FAN).alias("n"))
 
 
 def _tree(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Every level that has siblings, from the leaves up, and the root ``tree, digest`` of each tree.
+    """The runs of every level, from the leaves up, and ``tree, digest, height`` of each root.
 
     ``leaves`` has ``tree, place`` (from 0, without gaps), ``digest`` and ``n``, the leaves of the tree.
     """
-    levels, roots, nodes = [], leaves.where("n = 1"), leaves.where("n > 1")
+    levels, nodes = [], leaves
+    roots = leaves.where("n = 1").select("tree", "digest", F.lit(0).alias("height"))
     most = leaves.agg(F.max("n")).first()[0] or 0
     while most > 1:
-        levels.append(written(_siblings(nodes), "manifest_level"))
-        first = levels[-1].where(F.col("place") % FAN == 0)
-        parents = first.select("tree", (F.col("place") / FAN).cast("long").alias("place"), digest(F.col("digest"), F.col("own.after")).alias("digest"), F.ceil(F.col("n") / FAN).alias("n"))
-        roots, nodes, most = roots.unionByName(parents.where("n = 1")), parents.where("n > 1"), -(-most // FAN)
-    return levels, roots.select("tree", "digest")
-
-
-def _paths(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
-    """``tree, place, path`` of each leaf; ``roots`` has the ``path`` that goes on above each tree."""
-    above = roots.select("tree", F.lit(0).cast("long").alias("place"), "path")
-    for level in reversed(levels):
-        # A tree enters at the level where its root has children; the others wait at place 0.
-        below = level.select("tree", "place", "own", F.floor(F.col("place") / FAN).alias("up"))
-        here = below.join(above.select("tree", F.col("place").alias("up"), "path"), ["tree", "up"]).select("tree", "place", F.concat(F.array("own"), "path").alias("path"))
-        above = here.unionByName(above.join(level.select("tree").distinct(), "tree", "left_anti"))
-    return above
+        levels.append(written(_runs(nodes.where("n > 1")), "manifest_level"))
+        nodes, most = levels[-1].select("tree", "place", digest(F.array_join("run", "")).alias("digest"), "n"), -(-most // FAN)
+        roots = roots.unionByName(nodes.where("n = 1").select("tree", "digest", F.lit(len(levels)).alias("height")))
+    return levels, roots
+
+
+def _with_paths(leaves: DataFrame, levels: list[DataFrame], roots: DataFrame) -> DataFrame:
+    """``leaves`` (``tree, place``) with their ``path``; ``roots`` has ``tree, height`` and the ``path`` that goes on above each tree."""
+    slot = F.col("place") % FAN
+    side = lambda first, n: F.array_join(F.slice("run", first, n), "")
+    own = F.struct(side(F.lit(1), slot.cast("int")).alias("before"), side(slot.cast("int") + 2, F.lit(FAN)).alias("after"))
+    top = lambda height: roots.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("place"), "path")
+    above = top(len(levels))
+    for height in range(len(levels) - 1, -1, -1):
+        runs = levels[height].select("tree", "place", "run").join(above, ["tree", "place"]).withColumnRenamed("place", "up")
+        below = leaves if height == 0 else levels[height - 1].select("tree", "place")
+        below = below.withColumn("up", F.floor(F.col("place") / FAN)).join(runs, ["tree", "up"])
+        below = below.withColumn("path", F.concat(F.array(own), "path")).drop("up", "run")
+        above = below if height == 0 else below.unionByName(top(height))
+    alone = leaves.join(roots.where("height = 0").select("tree", "path"), "tree")
+    return above.unionByName(alone) if levels else alone
 
 
 def fold(start: Column, path: Column) -> Column:
@@ -94,18 +97,20 @@ def manifest(rows: DataFrame, group: str = "lang", order: str = "doc_id", fields
 
 def _manifest(rows: DataFrame) -> DataFrame:
     """As ``manifest``, from ``tree, key, digest, record``."""
-    rows = written(ranked(rows, ["key", "digest"], ["tree"], "place").withColumn("place", F.col("place") - 1), "manifest_leaves")
-    sizes = rows.groupBy("tree").agg(F.count("*").alias("n"))
-    levels, subroots = _tree(rows.select("tree", "place", "digest").join(sizes, "tree"))
-    subroots = written(subroots.withColumnRenamed("digest", "subroot"), "manifest_subroots")
-    top = ranked(subroots, ["tree"], name="place").select("tree", F.lit("").alias("all"), (F.col("place") - 1).alias("place"), "subroot")
-    top = written(top, "manifest_top")
-    upper, root = _tree(top.select(F.col("all").alias("tree"), "place", F.col("subroot").alias("digest"), F.lit(top.count()).cast("long").alias("n")))
-    start = root.select("tree", F.array().cast(_PATH).alias("path"))
-    tops = _paths(upper, start).join(root, "tree").select("place", "path", F.col("digest").alias("root"))
-    tops = written(top.join(tops, "place").select("tree", "subroot", "root", "path"), "manifest_roots")
-    paths = _paths(levels, tops.select("tree", "path"))
-    return rows.join(paths, ["tree", "place"]).join(tops.drop("path"), "tree").select("record", F.col("digest").alias("leaf"), "subroot", "root", "path")
+    rows = ranked(rows, ["key", "digest"], ["tree"], "place").withColumn("place", F.col("place") - 1)
+    sizes = written(rows.groupBy("tree").agg(F.count("*").alias("n")), "manifest_sizes")
+    levels, roots = _tree(rows.select("tree", "place", "digest").join(broadcast_if_small(sizes), "tree"))
+    roots = written(roots.withColumnRenamed("digest", "subroot"), "manifest_subroots")
+
+    top = ranked(roots, ["tree"], name="place").select(F.lit("").alias("tree"), (F.col("place") - 1).alias("place"), F.struct("tree", "height", "subroot").alias("group"))
+    n = F.lit(sizes.count()).cast("long")
+    upper, root = _tree(top.select("tree", "place", F.col("group.subroot").alias("digest"), n.alias("n")))
+    root = root.withColumn("path", F.array().cast(_PATH))
+    top = _with_paths(top, upper, root).crossJoin(F.broadcast(root.select(F.col("digest").alias("root"))))  # one root
+    roots = written(top.select("group.*", "root", "path"), "manifest_roots")
+
+    found = _with_paths(rows.select("tree", "place", "digest", "record"), levels, roots)
+    return found.join(broadcast_if_small(roots.select("tree", "subroot", "root")), "tree").select("record", F.col("digest").alias("leaf"), "subroot", "root", "path")
 
 
 def tampered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
