@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import share, table
+from riskloom.llm.common import hashed_sample, share, table
 from riskloom.llm.spans import Span, base_count, base_spans, joined, sorted_spans, spans_udf, without_overlaps
 
 KINDS = ("email", "ip", "card", "phone")
@@ -231,8 +231,8 @@ def find_personal_data(docs: DataFrame, text: Column) -> Column:
     The sample for fitting holds at most ``SAMPLE`` texts of ``docs`` with a
     digit or ``@``, those with the smallest hashes.
     """
-    some = docs.select("text").where(F.col("text").rlike("@[A-Za-z0-9]|[0-9] ?[0-9]{3}")).select("text", F.xxhash64("text").alias("h")).orderBy("h", "text").limit(SAMPLE)
-    model = share(docs.sparkSession, fit([r.text for r in some.collect()]))
+    some = docs.select("text").where(F.col("text").rlike("@[A-Za-z0-9]|[0-9] ?[0-9]{3}"))
+    model = share(docs.sparkSession, fit(hashed_sample(some, SAMPLE)[None]))
 
     def finder():
         spans = model()

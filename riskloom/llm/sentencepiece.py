@@ -32,8 +32,8 @@ SPACE = "▁"
 # Piece kinds in a model file: 1 normal, 2 unknown, 3 control, 4 user defined, 5 unused, 6 byte.
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 UNIGRAM, BPE = 1, 2
-# Remembered stretches per task; the memory starts afresh beyond this many.
-MEMORY = 400_000
+# Remembered stretches per worker, and the longest of them; the memory starts afresh when it is full. It takes under 100 MB.
+MEMORY, LONGEST = 100_000, 60
 
 
 @dataclass(frozen=True)
@@ -170,7 +170,9 @@ class Encoder:
             if ids is None:
                 if len(seen) >= MEMORY:
                     seen.clear()
-                ids = seen[part] = tuple(self._segment(part))
+                ids = tuple(self._segment(part))
+                if len(part) <= LONGEST:
+                    seen[part] = ids
             out.extend(ids)
         return out
 

@@ -212,3 +212,19 @@ def test_language_chances_sum_to_one(spark):
             # One unseen letter stands for all others.
             losses = [models.losses(np.array([ord(c) for c in before + last], np.uint16))[0, k] for last in letters + "q"]
             assert np.exp(-np.array(losses)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_pipeline_handles_odd_documents(spark, tmp_path):
+    rng = random.Random(31)
+    secret = "password = hunter2hunter2"  # not a real password
+    item = " ".join(f"question{i}" for i in range(12))
+    rows = [(i, prose(rng, 60), "en") for i in range(40)]
+    rows += [(100, rows[3][1], "en"), (101, prose(rng, 50) + " " + secret, "en"), (102, prose(rng, 30) + " " + item + " " + prose(rng, 30), "en")]
+    rows += [(103, None, None), (104, "", "en"), (105, "12 34 56", None), (None, prose(rng, 70), None)]
+    docs = spark.createDataFrame([(*r, "web", None, 5, "x") for r in rows], "doc_id long, text string, lang string, source string, n_chars long, key int, root string")
+    for name, some in (("full", docs), ("empty", docs.limit(0))):
+        some.write.parquet(str(tmp_path / name / "documents.parquet"))
+        spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(str(tmp_path / name / "benchmark.parquet"))
+    got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path / "full")).collect()}
+    assert set(got) == {*range(40), 101, None} and all(r.round_trip for r in got.values())
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
