@@ -270,15 +270,15 @@ def parse_requests(requests: DataFrame, json_col: str = "payload") -> DataFrame:
     p = {f.name: typed(f.name, f.dataType.simpleString()) for f in PAYLOAD_SCHEMA.fields}
     ts_text = p["timestamp"]
     cid = p["customer_id"]
-    customer = F.when(cid.rlike(r"^C[0-9]+$"), F.substring(cid, 2, 400).try_cast("bigint"))
+    customer = F.when(cid.rlike(r"^C[0-9]+\z"), F.substring(cid, 2, 400).try_cast("bigint"))
     event_time = F.try_to_timestamp(
-        F.when(ts_text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), ts_text), F.lit("yyyy-MM-dd'T'HH:mm:ss")
+        F.when(ts_text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"), ts_text), F.lit("yyyy-MM-dd'T'HH:mm:ss")
     )
     reason = (
         F.when(~F.coalesce(is_object, F.lit(False)), "not_json_object")
         .when(p["transaction_id"].isNull(), "transaction_id")
         .when(cid.isNull(), "customer_id_missing")
-        .when(~cid.rlike(r"^C[0-9]+$") | customer.isNull(), "customer_id")
+        .when(~cid.rlike(r"^C[0-9]+\z") | customer.isNull(), "customer_id")
         .when(event_time.isNull(), "timestamp")
         .when(p["transaction_amount"].isNull(), "transaction_amount")
     )
