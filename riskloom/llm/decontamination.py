@@ -71,11 +71,12 @@ def searcher(items: list[tuple[int, str]]) -> Callable[[str], list[tuple[int, in
     automaton.make_automaton()
 
     def search(text: str) -> list[tuple[int, int, int, int]]:
-        found, looked = [], {}
+        found, looked, failed = [], {}, set()
         for last, (size, where) in automaton.iter(text) if pieces else ():
             for n, offset in where:
                 start = last + 1 - size - offset
-                if start < looked.get(n, -1):
+                # Pieces of one place point to the same start, or close to it if edits lie between them.
+                if start < looked.get(n, start) or (n, start) in failed:
                     continue
                 item_id, item = items[n]
                 k = edit_budget(item)
@@ -90,8 +91,7 @@ def searcher(items: list[tuple[int, str]]) -> Callable[[str], list[tuple[int, in
                     found.append((item_id, low + end - size_, low + end, edits))
                     looked[n] = low + end - k
                 else:
-                    # The next piece of the same place would look at the same text.
-                    looked[n] = start + 1 if start >= 0 else 0
+                    failed.add((n, start))
         return found
 
     return search

@@ -105,6 +105,36 @@ def test_benchmark_items_with_edits(spark):
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def fewest_edits(item, text):
+    """Edits between ``item`` and the part of ``text`` that is closest to it, by the plain table."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        last, row[0] = row[:], i
+        for j, d in enumerate(text, 1):
+            row[j] = min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (c != d))
+    return min(row)
+
+
+def test_benchmark_search_finds_every_item_within_its_budget():
+    rng = random.Random(8)
+    hits = 0
+    for _ in range(300):
+        blocks = ["".join(rng.choices("abcd", k=12)) for _ in range(3)]
+        item = "".join(rng.choices(blocks, k=4))  # pieces repeat, so hits point to several starts
+        budget = decontamination.edit_budget(item)
+        near = list(item)
+        for _ in range(rng.randint(0, budget + 2)):
+            at = rng.randrange(len(near))
+            near[at : at + 1] = rng.choice([[], ["x"], [near[at], "x"]])
+        text = "".join([*rng.choices(blocks, k=rng.randint(0, 3)), "".join(rng.choices("xyz", k=rng.randint(0, 9))), *near, *rng.choices(blocks, k=2)])
+        want = fewest_edits(item, text) <= budget
+        found = decontamination.searcher([(1, item)])(text)
+        assert bool(found) == want
+        assert all(fewest_edits(item, text[a:b]) == edits <= budget for _, a, b, edits in found)
+        hits += want
+    assert 50 < hits < 300
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(3)
     syllables = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "er", "ei"]}
