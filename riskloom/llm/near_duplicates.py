@@ -36,8 +36,9 @@ SIZE = 150
 # Share of links between texts that are just similar enough which the bands may miss.
 MISSED = 1e-5
 HUBS = 3
-# Similar texts agree in fewer places of the sketch than this once in several thousand pairs.
-SLACK = 0.11
+# By so much the agreeing share of a sketch may lie below the similarity: six standard deviations or more,
+# which similar texts exceed far more rarely than bands miss them.
+SLACK = 0.2
 BLOCK, CHUNK = 100, 8192
 _MIX, _WEIGHTS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
 
