@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -320,8 +321,11 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = shared().encoder
         for texts in batches:
-            ids = [encoder.encode(t) for t in texts]
-            same = [decode_ids(shared(), i) == (t or "") for i, t in zip(ids, texts)]
+            ids, same = [], []
+            for t in texts:
+                found = encoder.encode(t)
+                same.append(decode_ids(encoder.model, found) == (t or ""))
+                ids.append(np.array(found, np.int32))
             yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "n_tokens": [len(i) for i in ids], "round_trip": same})
 
     return docs.select("doc_id", run("text").alias("r")).select("doc_id", "r.*")
