@@ -25,12 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation as EV
+from riskloom.operators.neighbour_model import NeighbourClassifier
 
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 # Labelled rows that classifiers are fitted on. Tree learners keep a dense array for each row, of the
 # one-hot slots that occur among these rows, so this bounds both sides of that table.
 FIT_ROWS = 4000
+# One in HELD_OUT fitted rows only tells a booster when to stop: at the first round that doesn't lower their loss.
+HELD_OUT = 5
 
 
 @dataclass
@@ -45,9 +48,10 @@ class Candidate:
 def default_candidates(seed: int = 42, trees: int = 200, rounds: int = 300) -> list[Candidate]:
     """The compared classifiers, in selection order.
 
-    ``trees`` and ``rounds`` set the ensemble sizes; boosters weight
+    ``trees`` and ``rounds`` set the ensemble sizes. ``rounds`` is a limit:
+    boosters stop early on held-out rows (``HELD_OUT``). They weight
     positives by ``n / (2 * positives)`` and leave negatives at 1, the others
-    use balanced weights.
+    use balanced weights, and neighbours have none.
     """
     return [
         Candidate(
@@ -62,14 +66,18 @@ def default_candidates(seed: int = 42, trees: int = 200, rounds: int = 300) -> l
         Candidate(
             "boosted_deep",
             1,
-            lambda total_w: GBTClassifier(maxIter=rounds, maxDepth=6, stepSize=0.3, seed=seed, weightCol="booster_weight"),
+            lambda total_w: GBTClassifier(
+                maxIter=rounds, maxDepth=6, stepSize=0.3, seed=seed, weightCol="booster_weight", validationIndicatorCol="held_out", validationTol=0.0
+            ),
             "booster_weight",
             {"maxIter": rounds, "maxDepth": 6, "stepSize": 0.3},
         ),
         Candidate(
             "boosted_light",
             2,
-            lambda total_w: GBTClassifier(maxIter=rounds, maxDepth=5, stepSize=0.1, seed=seed, weightCol="booster_weight"),
+            lambda total_w: GBTClassifier(
+                maxIter=rounds, maxDepth=5, stepSize=0.1, seed=seed, weightCol="booster_weight", validationIndicatorCol="held_out", validationTol=0.0
+            ),
             "booster_weight",
             {"maxIter": rounds, "maxDepth": 5, "stepSize": 0.1},
         ),
@@ -89,6 +97,7 @@ def default_candidates(seed: int = 42, trees: int = 200, rounds: int = 300) -> l
             "weight",
             {"maxDepth": 12},
         ),
+        Candidate("knn", 5, lambda total_w: NeighbourClassifier(k=5), "weight", {"k": 5}),
     ]
 
 
@@ -101,6 +110,8 @@ def fit_on_used_slots(estimator, train: DataFrame) -> PipelineModel:
     vectors = [r["features"] for r in train.select("features").collect()]  # bounded by FIT_ROWS
     used = sorted({int(i) for v in vectors for i in (v.indices if isinstance(v, SparseVector) else range(len(v)))}) or [0]
     slicer = VectorSlicer(inputCol="features", outputCol="used_features", indices=used)
+    if "transaction_id" in train.columns:
+        train = train.withColumn("held_out", F.pmod(F.xxhash64(F.lit(HELD_OUT), "transaction_id"), F.lit(HELD_OUT)) == 0)
     return PipelineModel([slicer, estimator.setFeaturesCol("used_features").setLabelCol("label").fit(slicer.transform(train))])
 
 
@@ -111,7 +122,10 @@ def used_slots(model: PipelineModel) -> list[int]:
 
 def fit_candidate(c: Candidate, train: DataFrame) -> PipelineModel:
     total_w = train.agg(F.sum(c.weight_col)).collect()[0][0] or 1.0  # one number
-    return fit_on_used_slots(c.build(total_w), train)
+    estimator = c.build(total_w)
+    if isinstance(estimator, NeighbourClassifier):
+        return PipelineModel([estimator.fit(train)])  # reads the sparse columns as they are
+    return fit_on_used_slots(estimator, train)
 
 
 def score(model, df: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from riskloom.operators import models
@@ -20,7 +21,7 @@ def _small():
 
 def test_training_run_table_selects_exactly_one(spark):
     runs = modeling.train_and_select_model(spark, _small()).collect()
-    assert len(runs) == 5 * 2 * 5
+    assert len(runs) == 6 * 2 * 5
     selected = {r["candidate"] for r in runs if r["selected"]}
     assert len(selected) == 1
     assert all(r["value"] is None or 0.0 <= r["value"] <= 1.0 for r in runs)
@@ -29,6 +30,34 @@ def test_training_run_table_selects_exactly_one(spark):
     assert test_auc[selected.pop()] == best
 
 
+def test_retraining_promotes_only_a_better_challenger(spark, monkeypatch):
+    few = [c for c in models.default_candidates(rounds=5) if c.name in ("boosted_deep", "decision_tree", "knn")]
+    monkeypatch.setattr(models, "default_candidates", lambda: few)
+    rows = {r["model"]: r for r in modeling.retrain_and_compare(spark, _small()).collect()}
+    assert set(rows) == {"champion", "challenger"}
+    old, new = rows["champion"], rows["challenger"]
+    assert old["holdout_rows"] == new["holdout_rows"] > 0 and not old["promoted"]
+    assert new["promoted"] == (new["roc_auc"] is not None and (old["roc_auc"] is None or new["roc_auc"] > old["roc_auc"]))
+
+
+def test_neighbour_classifier_equals_brute_force_and_reloads(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(rng.integers(0, 4)), float(rng.integers(0, 4))], sorted({2 + int(s) for s in rng.integers(0, 3, 2)}), float(rng.random() < 0.4)) for i in range(80)]
+    data = spark.createDataFrame(rows, "transaction_id long, numeric array<double>, active_slots array<int>, label double")
+    candidate = [c for c in models.default_candidates() if c.name == "knn"][0]
+    model = models.fit_candidate(candidate, data.where("transaction_id < 60").withColumn("weight", F.lit(1.0)))
+    path = f"{run_dir(spark, 'neighbour_model')}/model"
+    model.write().save(path)
+    got = {r.transaction_id: r.score for r in models.score(type(model).load(path), data).collect()}
+
+    def dense(r):
+        return np.array(r[1] + [float(s in r[2]) for s in range(2, 5)])
+
+    for r in rows:
+        near = sorted(rows[:60], key=lambda x: (round(float(np.square(dense(x) - dense(r)).sum()), 9), x[0]))[:5]
+        assert abs(got[r[0]] - np.mean([x[3] for x in near])) < 1e-12
+
+
 def test_preprocessing_round_trip(spark):
     cols = model_columns(txns(spark, _small()))
     pre = fit_preprocess(cols.where(F.col("timestamp") < F.to_timestamp(F.lit("2024-07-01"))))
