@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import share, table
+from riskloom.llm.common import share, table, written
 from riskloom.operators.joins import broadcast_if_small
 
 # How the byte-level vocabularies split a text before merging.
@@ -55,7 +55,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     has the median. ``total_cut`` counts all tokens that remain after cutting.
     ``total`` counts all. An empty input gives no rows.
     """
-    each = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")).withColumn("span", F.floor(F.col("n_tokens") / SPAN))
+    # Written once, as each use of it would encode every text again.
+    each = written(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "token_lengths").withColumn("span", F.floor(F.col("n_tokens") / SPAN))
     spans = each.groupBy("span").agg(F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("tokens"))
     after = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
