@@ -207,6 +207,17 @@ def test_quality_rules_equal_plain_python(spark):
         assert (by[i].n_words, by[i].word_chars, by[i].n_repeat_words) == (len(words), sum(map(len, words)), len(inside))
     assert by[200].n_dup_lines == 1 and by[200].n_symbols == 2
     assert all(by[i].kept for i, _ in good) and not any(by[i].kept for i, _ in bad)
+    unlabelled = quality.quality(documents(spark, rows), labels.limit(0)).collect()
+    assert all(r.kept != r.base_failed for r in unlabelled)
+    assert quality.quality(documents(spark, []), labels).count() == 0
+
+
+def test_quality_verdicts_do_not_fade_as_the_corpus_grows(spark, data_root):
+    for size in ("sf0.01", "sf0.1"):
+        labels = spark.read.parquet(f"{data_root}/{size}/labels.parquet")
+        rated = quality.document_quality(spark, f"{data_root}/{size}").join(labels, "doc_id").where("NOT base_failed AND toxic = 0")
+        kept = {r.quality: r.kept for r in rated.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+        assert kept[1] > 0.99 and kept[0] < 0.06
 
 
 def test_main_text_keeps_the_article(spark):
