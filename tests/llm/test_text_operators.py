@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskloom.llm import decontamination, html_text, languages, near_duplicates, personal_data, quality, secret_scan, sentencepiece, shards, token_counts
+from tests.conftest import data_root
 
 WORDS = "river stone lamp cloud window paper garden silver market bridge winter candle forest signal harbor meadow thunder copper velvet anchor".split()
 LONG = " ".join(WORDS[i % 20] + str(i) for i in range(30_000))
@@ -212,10 +213,10 @@ def test_quality_rules_equal_plain_python(spark):
     assert quality.quality(documents(spark, []), labels).count() == 0
 
 
-def test_quality_verdicts_do_not_fade_as_the_corpus_grows(spark, data_root):
+def test_quality_verdicts_do_not_fade_as_the_corpus_grows(spark):
     for size in ("sf0.01", "sf0.1"):
-        labels = spark.read.parquet(f"{data_root}/{size}/labels.parquet")
-        rated = quality.document_quality(spark, f"{data_root}/{size}").join(labels, "doc_id").where("NOT base_failed AND toxic = 0")
+        labels = spark.read.parquet(f"{data_root()}/{size}/labels.parquet")
+        rated = quality.document_quality(spark, f"{data_root()}/{size}").join(labels, "doc_id").where("NOT base_failed AND toxic = 0")
         kept = {r.quality: r.kept for r in rated.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
         assert kept[1] > 0.99 and kept[0] < 0.06
 
