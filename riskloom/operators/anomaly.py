@@ -46,13 +46,15 @@ def _grow(pdf: pd.DataFrame, features: list[str], depth_limit: int, seed: int) -
             return me
         q = int(rng.integers(len(features)))
         col = x[idx, q]
-        lo, hi = float(col.min()), float(col.max())
-        if lo == hi:
+        finite = col[np.isfinite(col)]
+        lo, hi = (float(finite.min()), float(finite.max())) if len(finite) else (0.0, 0.0)
+        if lo == hi and len(finite) in (0, len(col)):
             nodes[me] = (tree, me, -1, 0.0, -1, -1, len(idx))
             return me
-        p = float(rng.uniform(lo, hi))
+        p = float(rng.uniform(lo, hi)) if lo < hi else float(np.nextafter(hi, np.inf))
+        # NaN is never below the split, here as in scoring.
         left = build(idx[col < p], depth + 1)
-        right = build(idx[col >= p], depth + 1)
+        right = build(idx[~(col < p)], depth + 1)
         nodes[me] = (tree, me, q, p, left, right, len(idx))
         return me
 
@@ -97,6 +99,7 @@ def path_lengths(x: np.ndarray, forest: dict) -> np.ndarray:
     """Mean path length of each row of ``x`` over the trees."""
     feature, split, left, right, size = (forest[k] for k in ("feature", "split", "left", "right", "size"))
     n_trees = feature.shape[0]
+    rest = np.array([c_factor(n) for n in range(int(size.max(initial=0)) + 1)])
     total = np.zeros(len(x))
     rows = np.arange(len(x))
     for t in range(n_trees):
@@ -112,8 +115,7 @@ def path_lengths(x: np.ndarray, forest: dict) -> np.ndarray:
             nxt = np.where(go_left, left[t, node], right[t, node])
             node = np.where(internal, nxt, node)
             depth = depth + internal
-        leaf_size = size[t, node]
-        total += depth + np.vectorize(c_factor)(leaf_size.astype(float))
+        total += depth + rest[size[t, node]]
     return total / n_trees
 
 

@@ -7,7 +7,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskloom.operators import models
+from riskloom.operators import anomaly, models
 from riskloom.operators.encoding import PreprocessModel, fit_preprocess, model_columns
 from riskloom.plans import analysis, modeling
 from riskloom.plans.common import txns
@@ -145,3 +145,11 @@ def test_explanations_cover_every_row_and_column(spark):
     assert per and all(r["n"] == 10 for r in per)
     assert all(r["s"] == r["s"] and abs(r["s"]) < 1e6 for r in per)
     assert per and len(per) == txns(spark, _small()).count()
+
+
+def test_isolation_scores_stand_amounts_that_are_not_numbers(spark):
+    x = [float("nan") if i % 7 == 0 else float(i % 50) for i in range(2000)]
+    rows = spark.createDataFrame([(i, v, 1.0) for i, v in enumerate(x)], "transaction_id long, amount double, same double")
+    forest = anomaly.fit_forest(rows, ["amount", "same"], 20, 64)
+    scores = anomaly.score_forest(rows, forest, ["amount", "same"], 64).collect()
+    assert len(scores) == 2000 and all(0.0 < r["anomaly_score"] <= 1.0 for r in scores)
