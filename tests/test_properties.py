@@ -6,12 +6,14 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation as EV
 from riskloom.operators import features as FE
 from riskloom.operators import sampling as S
+from riskloom.operators.encoding import fit_preprocess
 from riskloom.operators.neighbours import cell_knn
 from riskloom.operators.quantiles import approx_quantiles, exact_quantiles
 from riskloom.operators.sequence import DAY_US, previous_rows, trailing_sums, with_order
@@ -229,3 +231,20 @@ def test_quantiles_of_a_null_group_agree_on_both_paths(spark):
     for limit in (0, 1000):
         found = {r.g: r.value for r in exact_quantiles(rows, "v", [0.5], ["g"], in_memory_limit=limit).collect()}
         assert found == {None: 2.0, "a": 5.0, "b": None}
+
+
+def test_quantiles_are_exact_where_a_sketch_narrows_them(spark):
+    x = [float(i * 7919 % 200_003) ** 1.5 if i % 3 else float(i % 11) for i in range(200_000)]
+    rows = spark.createDataFrame(pd.DataFrame({"v": x})).repartition(16)
+    qs = [0.0, 0.01, 0.25, 0.5, 0.9, 0.999, 1.0]
+    plan = exact_quantiles(rows, "v", qs, in_memory_limit=0, small=1000)
+    found = {r.q: r.value for r in plan.collect()}
+    assert np.allclose([found[q] for q in qs], np.quantile(x, qs), rtol=1e-12)
+    assert "filter(bounds" not in plan._jdf.queryExecution().toString(), "every row is compared with a list of bounds"
+
+
+def test_preprocessing_takes_nan_as_missing(spark):
+    rows = spark.createDataFrame([(1.0, "a"), (3.0, "b"), (5.0, "a"), (float("nan"), "a")], "x double, c string")
+    model = fit_preprocess(rows, ["x"], ["c"])
+    assert (model.medians, model.means) == ([3.0], [3.0])
+    assert sorted(r.numeric[0] * model.stds[0] for r in model.transform(rows).collect()) == [-2.0, 0.0, 0.0, 2.0]
