@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -213,6 +214,15 @@ def test_quality_rules_equal_plain_python(spark):
     assert quality.quality(documents(spark, []), labels).count() == 0
 
 
+def test_every_trusted_text_counts_for_quality(spark):
+    # Texts made up for the test. The last ids by hash have words that no other text has.
+    place = F.row_number().over(Window.orderBy(F.xxhash64("id"), "id"))
+    text = lambda name: F.lit(" ".join(f"{name}{i}" for i in range(12)))
+    docs = spark.range(20500).select(F.col("id").alias("doc_id"), F.when(place <= 20000, text("usual")).otherwise(text("other")).alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    assert quality.quality(docs, labels).where("NOT kept").count() == 0
+
+
 def test_quality_verdicts_do_not_fade_as_the_corpus_grows(spark):
     for size in ("sf0.01", "sf0.1"):
         labels = spark.read.parquet(f"{data_root()}/{size}/labels.parquet")
