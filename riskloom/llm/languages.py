@@ -5,8 +5,8 @@ language has a model of ``ORDER`` characters. All models share one sorted array
 of hashed character runs for each order; beside it lie the probability that
 ends the run and the weight that leads to the next lower order, by language. A
 text gets the language with the lowest mean cross-entropy. It is rejected when
-its cross-entropy lies far above what the learning texts of that language show
-at its length.
+its cross-entropy lies far above what nearly all learning texts of that language
+show at its length.
 """
 
 from __future__ import annotations
@@ -19,14 +19,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import hashed_sample, share, table, written
+from riskloom.llm.common import share, table, written
+from riskloom.operators.quantiles import exact_quantiles
 
 ORDER = 4
 UNKNOWN = "und"
-# Texts that set a language's limit for rejection, and characters that are worked on in one go.
-CALIBRATION, STEP = 400, 1_000_000
-# A text is rejected beyond this many times the largest deviation among the calibration texts.
-MARGIN, STEADY = 2.0, 200
+# Characters that are worked on in one go.
+STEP = 250_000
+# A text is rejected beyond MARGIN times the deviation that all but one in USUAL learning texts of a language stay within.
+USUAL, MARGIN, STEADY = 400, 2.0, 200
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 # A character takes 16 bits of a run. All letters that need more count as one.
 _BITS, _SPACE, _RARE = 16, 32, 0xFFFF
@@ -270,15 +271,37 @@ def learn(texts: DataFrame) -> LanguageModels | None:
         grams = np.ascontiguousarray(every.run, np.int64).view(np.uint64)[:, None] >> np.arange(_BITS * (ORDER - 1), -1, -_BITS, dtype=np.int64).astype(np.uint64)
         fitted.append(_kneser_ney(grams & np.uint64(_RARE), every.n.to_numpy()))
     models = _shared(names, fitted)
-    some = hashed_sample(labelled.where(F.col("text").rlike(r"\p{L}")), CALIBRATION, "lang")
-    for k, name in enumerate(names):
-        loss, n = (np.concatenate(parts) for parts in zip(*(models.read(part, own) for part in _slices(some.get(name) or [""]))))
-        models.mean[k] = np.median(loss[:, k])
-        models.limit[k] = MARGIN * max(1.0, float(models.excess(loss[:, k], n, k).max()))
-    models.limit[:] = models.limit.max()
+    _set_limits(models, labelled)
     return models
 
 
+def _set_limits(models: LanguageModels, labelled: DataFrame) -> None:
+    """The usual cross-entropy of each language and the limit for rejection, from all texts with letters."""
+    shared = share(labelled.sparkSession, (models, _letters()))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        models, letters = shared()
+        place = {name: k for k, name in enumerate(models.names)}
+        for rows in batches:
+            # A language without a character run has no text with letters.
+            rows = rows[rows.lang.isin(place)]
+            at = 0
+            for part in _slices(list(rows.text)):
+                lang = rows.lang.iloc[at : at + len(part)].map(place).to_numpy(int)
+                loss, n = models.read(part, letters)
+                found = pd.DataFrame({"k": lang, "loss": loss[np.arange(len(part)), lang], "n": n})
+                yield found[found.n > 0]
+                at += len(part)
+
+    losses = written(labelled.mapInPandas(read, "k int, loss double, n int"), "language_losses")
+    for r in exact_quantiles(losses, "loss", [0.5], ["k"]).collect():  # one row per language
+        models.mean[r.k] = r.value
+    usual = F.element_at(F.lit(models.mean.tolist()), F.col("k") + 1)
+    excess = (F.col("loss") - usual) * F.sqrt(F.least(F.col("n"), F.lit(STEADY)))
+    rows = exact_quantiles(losses.select("k", excess.alias("excess")), "excess", [1 - 1 / USUAL], ["k"]).collect()
+    models.limit[:] = MARGIN * max([1.0, *(r.value for r in rows)])
+
+
 def detect(spark: SparkSession, models: LanguageModels | None, text: Column) -> Column:
     """``lang, score, rejected`` of each text.
 

@@ -266,6 +266,16 @@ def test_language_chances_sum_to_one(spark):
             assert np.exp(-np.array(losses)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_language_limits_come_from_all_texts(spark):
+    rng = random.Random(12)
+    texts = [" ".join("".join(rng.choices("abcdefg", k=rng.randint(1, 6))) for _ in range(rng.randint(2, 30))) for _ in range(601)]
+    models = languages.learn(spark.createDataFrame([(t, "x") for t in texts], "text string, lang string"))
+    loss, n = models.read(texts, languages._letters())
+    assert models.mean[0] == pytest.approx(np.median(loss[:, 0]), abs=1e-7)
+    excess = models.excess(loss[:, 0], n, 0)
+    assert models.limit[0] == pytest.approx(languages.MARGIN * max(1.0, np.quantile(excess, 1 - 1 / languages.USUAL)), abs=1e-5)
+
+
 def test_pipeline_handles_odd_documents(spark, tmp_path):
     rng = random.Random(31)
     secret = "password = hunter2hunter2"  # not a real password
