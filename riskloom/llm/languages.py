@@ -337,8 +337,8 @@ def held_out() -> Column:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language is recognised, with all their columns. Models learn from the rows with a ``lang``."""
-    models = learn(docs.where(~held_out()).select("text", "lang"))
+    """The rows of ``docs`` whose language is recognised, with all their columns. Models learn from all rows with a ``lang``."""
+    models = learn(docs.select("text", "lang"))
     return docs.where(~detect(docs.sparkSession, models, F.col("text"))["rejected"])
 
 

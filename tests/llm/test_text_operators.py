@@ -290,3 +290,11 @@ def test_pipeline_handles_odd_documents(spark, tmp_path):
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path / "full")).collect()}
     assert set(got) == {*range(40), 101, None} and all(r.round_trip for r in got.values())
     assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_pipeline_learns_languages_from_every_labelled_text(spark):
+    # Made-up texts. Their ids are those that predictions for measuring accuracy keep from learning.
+    ids = [r.doc_id for r in spark.range(200).withColumnRenamed("id", "doc_id").where(languages.held_out()).collect()]
+    texts = {"en": "the river runs past the old mill and the green fields", "de": "der Fluss läuft an der alten Mühle und den Feldern vorbei"}
+    docs = spark.createDataFrame([(i, texts[lang], lang) for k, i in enumerate(ids) for lang in [("en", "de")[k % 2]]], "doc_id long, text string, lang string")
+    assert languages.with_known_language(docs).count() == len(ids)
