@@ -7,7 +7,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskloom.operators import anomaly, models
+from riskloom.operators import anomaly, models, sampling
 from riskloom.operators.encoding import PreprocessModel, fit_preprocess, model_columns
 from riskloom.plans import analysis, modeling
 from riskloom.plans.common import txns
@@ -58,6 +58,16 @@ def test_neighbour_classifier_equals_brute_force_and_reloads(spark):
         assert abs(got[r[0]] - np.mean([x[3] for x in near])) < 1e-12
 
 
+def test_quotas_hold_where_many_rows_share_a_key(spark):
+    rows = spark.range(3000).selectExpr("id % 700 AS transaction_id", "CASE WHEN id % 10 > 0 THEN CAST(id % 2 AS INT) END AS is_fraud")
+    for label in (0, 1):
+        ids = [r.transaction_id for r in rows.where(F.col("is_fraud") == label).orderBy(F.xxhash64(F.lit(42), "transaction_id")).collect()]
+        quota = int(0.2 * len(ids) + 0.5)
+        expected = [i for i in ids[:quota] if i != ids[quota]]
+        got = sampling.stratified_split(rows).where((F.col("is_fraud") == label) & (F.col("split") == "test")).collect()
+        assert sorted(r.transaction_id for r in got) == sorted(expected)
+
+
 def test_preprocessing_round_trip(spark):
     cols = model_columns(txns(spark, _small()))
     pre = fit_preprocess(cols.where(F.col("timestamp") < F.to_timestamp(F.lit("2024-07-01"))))
