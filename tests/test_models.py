@@ -58,6 +58,15 @@ def test_neighbour_classifier_equals_brute_force_and_reloads(spark):
         assert abs(got[r[0]] - np.mean([x[3] for x in near])) < 1e-12
 
 
+def test_used_slots_are_those_of_the_whole_vector(spark):
+    pre = fit_preprocess(model_columns(txns(spark, _small())))
+    rows = pre.transform(model_columns(txns(spark, _small())).limit(50))
+    numbers = len(pre.numerics)
+    for chosen in ([0, 2, *range(numbers, pre.width, 3)], [1, 3], [numbers, pre.width - 1]):
+        for r in models.UsedSlots.of(chosen, numbers).transform(rows).select("features", "used_features").collect():
+            assert r["used_features"].toArray().tolist() == r["features"].toArray()[chosen].tolist()
+
+
 def test_quotas_hold_where_many_rows_share_a_key(spark):
     rows = spark.range(3000).selectExpr("id % 700 AS transaction_id", "CASE WHEN id % 10 > 0 THEN CAST(id % 2 AS INT) END AS is_fraud")
     for label in (0, 1):
