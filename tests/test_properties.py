@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation as EV
 from riskloom.operators import features as FE
+from riskloom.operators import neighbours
 from riskloom.operators import sampling as S
 from riskloom.operators.encoding import fit_preprocess
 from riskloom.operators.neighbours import cell_knn
 from riskloom.operators.quantiles import approx_quantiles, exact_quantiles
-from riskloom.operators.sequence import DAY_US, previous_rows, trailing_sums, with_order
+from riskloom.operators.sequence import DAY_US, prefix_sums, previous_rows, trailing_sums, with_order
 from riskloom.plans import analysis, cleaning, preparation, reports
 from tests.conftest import data_root
 
@@ -177,6 +178,15 @@ def test_cell_knn_matches_brute_force(spark):
         assert [got[(ids[i], r + 1)] for r in range(5)] == [int(ids[j]) for j in order]
 
 
+def test_cell_knn_leaves_cells_beyond_the_nearest_points_alone(spark, monkeypatch):
+    # Made-up points for the test: 40 cells of 30 points, each point with near ones in its own cell.
+    pts = spark.range(1200).select("id", (F.floor(F.col("id") / 40) / 100).alias("a"), (F.col("id") % 40).alias("h"))
+    counted = []
+    monkeypatch.setattr(neighbours, "prefix_sums", lambda df, *args, **kw: counted.append(df.count()) or prefix_sums(df, *args, **kw))
+    assert neighbours.cell_knn(pts, "id", "a", ["h"], 5).count() == 6000
+    assert sum(counted) < 5 * 1200
+
+
 def test_prune_features_keeps_first_of_correlated_pair(spark):
     rows = analysis.prune_features(spark, os.path.join(data_root(), "sf0.01")).collect()
     by = {r["column_name"]: r for r in rows}
