@@ -267,7 +267,11 @@ FROM long GROUP BY var_a, var_b"""
 
 
 def top_merchants(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    t = txns(spark, data_dir).where(F.col("merchant_id").isNotNull())
+    return _top_merchants(txns(spark, data_dir), k)
+
+
+def _top_merchants(t: DataFrame, k: int = 20) -> DataFrame:
+    t = t.where(F.col("merchant_id").isNotNull())
     return R.top_k(R.rate_report(t, "merchant_id"), k, [F.col("txns").desc(), F.col("merchant_id").asc()]).select(
         "rank", "merchant_id", "txns", "frauds", "fraud_rate"
     )
@@ -283,7 +287,11 @@ FROM c ORDER BY rank LIMIT 20"""
 
 
 def top_devices(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    t = txns(spark, data_dir).where(F.col("device_id").isNotNull())
+    return _top_devices(txns(spark, data_dir), k)
+
+
+def _top_devices(t: DataFrame, k: int = 20) -> DataFrame:
+    t = t.where(F.col("device_id").isNotNull())
     per = t.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("txns"),
         F.count_distinct("customer_id").alias("customers"),
@@ -305,7 +313,11 @@ FROM c ORDER BY rank LIMIT 20"""
 
 
 def top_fraud_customers(spark: SparkSession, data_dir: str, k: int = 20, min_frauds: int = 1) -> DataFrame:
-    per = R.rate_report(txns(spark, data_dir), "customer_id").where(F.col("frauds") >= min_frauds)
+    return _top_fraud_customers(txns(spark, data_dir), k, min_frauds)
+
+
+def _top_fraud_customers(t: DataFrame, k: int = 20, min_frauds: int = 1) -> DataFrame:
+    per = R.rate_report(t, "customer_id").where(F.col("frauds") >= min_frauds)
     return R.top_k(per, k, [F.col("frauds").desc(), F.col("customer_id").asc()]).select(
         "rank", "customer_id", "frauds", "txns", "fraud_rate"
     )
@@ -593,30 +605,31 @@ def dataset_summary(t: DataFrame) -> DataFrame:
 def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiling job: write the reports under a fresh run folder and return the one-row summary.
 
-    The deduplicated table is persisted once and shared by every report.
+    The columns that the reports read are deduplicated and stored once, and shared by every report.
     """
     out = run_dir(spark, "profile_transactions")
-    t = txns(spark, data_dir).persist()
+    t = txns(spark, data_dir).select("customer_id", "merchant_id", "device_id", "timestamp", "amount", "is_fraud")
+    t = sinks.stored(t, "profiled_transactions")
     reports = {
         "null_counts": null_counts(spark, data_dir),
         "describe_numeric": R.describe(t, ["amount", "is_fraud"]),
         "fraud_by_hour": R.rate_report(t, hour_of_day("timestamp").alias("hour_of_day")),
         "fraud_by_weekday": R.fraud_by_weekday(t),
         "fraud_by_day": R.rate_report(t, F.to_date("timestamp").alias("txn_date")),
-        "top_merchants": top_merchants(spark, data_dir),
-        "top_devices": top_devices(spark, data_dir),
-        "top_fraud_customers": top_fraud_customers(spark, data_dir),
+        "top_merchants": _top_merchants(t),
+        "top_devices": _top_devices(t),
+        "top_fraud_customers": _top_fraud_customers(t),
         "customer_summary": R.customer_summary(t),
     }
     for name, df in reports.items():
         sinks.write_table(df, f"{out}/{name}", fmt="csv")
     summary = dataset_summary(t)
     row = summary.collect()[0].asDict()  # a single row
+    summary = spark.createDataFrame([tuple(row.values())], summary.schema)
     summary.coalesce(1).write.mode("errorifexists").json(f"{out}/summary_json")
     lines = spark.createDataFrame([(f"{k}: {v}",) for k, v in row.items()], "value string")
     lines.coalesce(1).write.mode("errorifexists").text(f"{out}/summary_text")
-    t.unpersist()
-    return spark.createDataFrame([tuple(row.values())], summary.schema)
+    return summary
 
 
 PROFILE_TRANSACTIONS_SQL = f"""WITH {TXNS_SQL}

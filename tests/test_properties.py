@@ -187,6 +187,13 @@ def test_cell_knn_leaves_cells_beyond_the_nearest_points_alone(spark, monkeypatc
     assert sum(counted) < 5 * 1200
 
 
+def test_profile_deduplicates_the_transactions_once(spark, monkeypatch):
+    read, txns = [], reports.txns
+    monkeypatch.setattr(reports, "txns", lambda *args: read.append(args) or txns(*args))
+    assert reports.profile_transactions(spark, os.path.join(data_root(), "sf0.001")).count() == 1
+    assert len(read) == 1
+
+
 def test_prune_features_keeps_first_of_correlated_pair(spark):
     rows = analysis.prune_features(spark, os.path.join(data_root(), "sf0.01")).collect()
     by = {r["column_name"]: r for r in rows}
